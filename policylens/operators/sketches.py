@@ -1,0 +1,87 @@
+"""Heavy hitters with bounded memory (Misra-Gries frequent items).
+
+Each task keeps at most ``capacity`` counters over its rows, batch by batch;
+the task summaries are merged by summing counters and subtracting the
+(capacity + 1)-th largest sum (mergeable summaries, Agarwal et al., 2012).
+Every estimate undercounts by at most N / (capacity + 1), where N is the
+number of rows. Memory per task and the merged data are bounded by
+``capacity`` and the number of tasks, not by the number of distinct keys.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _prune(counters: dict, capacity: int) -> dict:
+    if len(counters) <= capacity:
+        return counters
+    cut = sorted(counters.values(), reverse=True)[capacity]
+    return {k: v - cut for k, v in counters.items() if v > cut}
+
+
+def _summaries(key: str, capacity: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict = {}
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            for k, c in pdf[key].value_counts(dropna=False).items():
+                counters[k] = counters.get(k, 0) + int(c)
+            counters = _prune(counters, capacity)
+        keys = list(counters) + [None]
+        yield pd.DataFrame(
+            {
+                key: keys,
+                "cnt": list(counters.values()) + [rows],
+                "is_total": [False] * len(counters) + [True],
+            }
+        )
+
+    return summarize
+
+
+def frequent_items(df: DataFrame, key: str, capacity: int) -> DataFrame:
+    """Misra-Gries estimates: columns key, est (undercount), bound (N / (capacity + 1)), n."""
+    schema = f"`{key}` string, cnt long, is_total boolean"
+    partial = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
+        _summaries(key, capacity), schema
+    )
+    merged = partial.groupBy(key, "is_total").agg(F.sum("cnt").alias("cnt"))
+    everything = Window.partitionBy()
+    ranked = merged.withColumn(
+        "_rank",
+        F.when(
+            ~F.col("is_total"),
+            F.row_number().over(Window.partitionBy("is_total").orderBy(F.col("cnt").desc())),
+        ),
+    )
+    cut = F.coalesce(F.max(F.when(F.col("_rank") == capacity + 1, F.col("cnt"))).over(everything), F.lit(0))
+    total = F.coalesce(F.sum(F.when(F.col("is_total"), F.col("cnt"))).over(everything), F.lit(0))
+    return (
+        ranked.withColumn("_cut", cut)
+        .withColumn("n", total)
+        .where(~F.col("is_total"))
+        .withColumn("est", F.col("cnt") - F.col("_cut"))
+        .where(F.col("est") > 0)
+        .select(key, "est", (F.col("n") / F.lit(capacity + 1)).alias("bound"), "n")
+    )
+
+
+def heavy_hitters(df: DataFrame, key: str, support: float = 0.05, tolerance: float = 0.005) -> DataFrame:
+    """Keys holding at least ``support`` of the rows, with counts within ``tolerance`` x N.
+
+    Keys below ``support - 2 * tolerance`` (at least half of ``support``) are
+    never reported. Columns: key, est_entries (double).
+    """
+    capacity = int(1 / tolerance) - 1
+    items = frequent_items(df, key, capacity)
+    centred = F.col("est") + F.col("bound") / 2
+    threshold = F.col("n") * F.lit(support) - F.col("bound") * 1.5
+    return items.where((centred >= threshold) & (F.col("n") > 0)).select(
+        key, centred.cast("double").alias("est_entries")
+    )
