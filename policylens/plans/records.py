@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from policylens.functions.fields import null_as_empty
 from policylens.operators.ranking import count_by_state, top_k_per_group, top_states
 from policylens.operators.revisions import current_dated_rows, latest_revisions
-from policylens.schema import CANONICAL_LEVELS, COHORT_LEVELS, DEFAULT_COUNTRY, MEASURES
+from policylens.schema import (
+    CANONICAL_LEVELS,
+    COHORT_LEVELS,
+    DEFAULT_COUNTRY,
+    MEASURE_COLUMNS,
+    MEASURES,
+)
 from policylens.sources.tables import policy_rows
 
 
@@ -46,6 +52,24 @@ def latest_policy_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_revisions(policy_rows(spark, data_dir))
 
 
+# DuckDB: the winning revision of each key, null lowest in every tie-break column.
+LATEST_POLICY_UPSERT_SQL = """
+SELECT coalesce(country, '') AS country, country_code, coalesce(state, '') AS state, state_code,
+       coalesce(date_stamp, '') AS date_stamp, {measures}, source_file, exported_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY coalesce(country, ''), coalesce(state, ''), coalesce(date_stamp, '')
+    ORDER BY exported_at DESC, source_file DESC, {order}) AS rn
+  FROM policy_rows
+) WHERE rn = 1
+""".format(
+    measures=", ".join(MEASURE_COLUMNS),
+    order=", ".join(
+        f"{c} IS NOT NULL DESC, {c} DESC" for c in MEASURE_COLUMNS + ("country_code", "state_code")
+    ),
+)
+
+
 def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jurisdiction-days whose rows disagree on the (school, workplace) closing pair."""
     rows = policy_rows(spark, data_dir).select(
