@@ -18,36 +18,47 @@ from pyspark.sql import functions as F
 
 from policylens.schema import POLICY_COLUMNS
 
-FIELD_PATTERN = r'(?:^|(?<=,))(?:"([^"]*+(?:""[^"]*+)*+)("?)([^,]*+)|([^,]*+))'
+FIELD_PATTERN = r'(?:^|(?<=,))(?:"[^"]*+(?:""[^"]*+)*+"?[^,]*+|[^,]*+)'
+
+# Parts of one quoted field: the quoted text (quotes doubled), and what follows the closing quote.
+_QUOTED_PART = r'^"([^"]*+(?:""[^"]*+)*+)'
+_AFTER_QUOTE = r'(?s)^"[^"]*+(?:""[^"]*+)*+"(.*)\z'
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _unquote(raw: Column) -> Column:
+    inner = F.replace(F.regexp_extract(raw, _QUOTED_PART, 1), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"'), F.concat(inner, F.regexp_extract(raw, _AFTER_QUOTE, 1))).otherwise(raw)
+
+
 def quoted_fields(record: Column | str) -> Column:
-    """ARRAY<STRING> of the record's fields under the quote rules above."""
-    record = _c(record)
-    pattern = F.lit(FIELD_PATTERN)
-    zipped = F.arrays_zip(
-        F.regexp_extract_all(record, pattern, 1).alias("quoted"),
-        F.regexp_extract_all(record, pattern, 3).alias("after"),
-        F.regexp_extract_all(record, pattern, 4).alias("plain"),
-    )
-    return F.transform(
-        zipped,
-        lambda z: F.concat(
-            F.replace(z["quoted"], F.lit('""'), F.lit('"')), z["after"], z["plain"]
-        ),
-    )
+    """ARRAY<STRING> of the record's fields under the quote rules above.
+
+    One pass of the field pattern cuts the record into raw fields; only the
+    fields that start with a quote are then unquoted.
+    """
+    raw = F.regexp_extract_all(_c(record), F.lit(FIELD_PATTERN), 0)
+    return F.transform(raw, _unquote)
 
 
 def padded(fields: Column, count: int = len(POLICY_COLUMNS)) -> Column:
     """The first ``count`` fields of an array, '' past its end."""
-    return F.array(*[F.coalesce(F.get(fields, i), F.lit("")) for i in range(count)])
+    zipped = F.arrays_zip(fields.alias("value"), F.array_repeat(F.lit(""), count).alias("empty"))
+    return F.transform(F.slice(zipped, 1, count), lambda z: F.coalesce(z["value"], z["empty"]))
 
 
-def first_difference(left: Column, right: Column) -> Column:
-    """0-based position of the first differing element of two equal-length arrays, else null."""
-    pos = F.array_position(F.zip_with(left, right, lambda a, b: a != b), True)
+def first_difference(left: Column, right: Column, count: int = len(POLICY_COLUMNS)) -> Column:
+    """0-based position of the first of ``count`` fields that differs between two arrays, else null.
+
+    Fields past an array's end read as ''. Each array is referenced once,
+    outside any lambda, so Spark builds it once per row.
+    """
+    zipped = F.slice(F.arrays_zip(left.alias("a"), right.alias("b")), 1, count)
+    differs = F.transform(
+        zipped, lambda z: F.coalesce(z["a"], F.lit("")) != F.coalesce(z["b"], F.lit(""))
+    )
+    pos = F.array_position(differs, True)
     return F.when(pos > 0, (pos - 1).cast("int"))

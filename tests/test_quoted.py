@@ -91,8 +91,8 @@ def test_long_note_does_not_overflow(spark):
 
 
 def test_first_difference(spark):
-    df = spark.createDataFrame([('a,"b,c",d',), ("a,b,c",)], "line string")
-    plain = padded(F.split(F.col("line"), ",", -1))
-    quoted = padded(quoted_fields("line"))
-    got = [r.d for r in df.select(first_difference(plain, quoted).alias("d")).collect()]
+    df = spark.createDataFrame([('a,"b,c",d',), ("a,b,c",)], "line string").select(
+        F.split(F.col("line"), ",", -1).alias("plain"), quoted_fields("line").alias("quoted")
+    )
+    got = [r.d for r in df.select(first_difference(F.col("plain"), F.col("quoted")).alias("d")).collect()]
     assert got == [1, None]
