@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from policylens.config import ship_package
+
 
 def _prune(counters: dict, capacity: int) -> dict:
     if len(counters) <= capacity:
@@ -47,6 +49,7 @@ def _summaries(key: str, capacity: int):
 
 def frequent_items(df: DataFrame, key: str, capacity: int) -> DataFrame:
     """Misra-Gries estimates: columns key, est (undercount), bound (N / (capacity + 1)), n."""
+    ship_package(df.sparkSession)
     schema = f"`{key}` string, cnt long, is_total boolean"
     partial = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
         _summaries(key, capacity), schema

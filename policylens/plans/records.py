@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylens.config import ship_package
 from policylens.functions.fields import null_as_empty
 from policylens.operators.ranking import count_by_state, top_k_per_group, top_states
 from policylens.operators.revisions import current_dated_rows, latest_revisions
@@ -232,6 +233,7 @@ def stationary_level_distribution(spark: SparkSession, data_dir: str) -> DataFra
     The transition counts are at most 5 x 5 rows (the canonical levels), so
     the chain is solved in one small task.
     """
+    ship_package(spark)
     counts = school_transitions(spark, data_dir).coalesce(1)
     return counts.mapInPandas(_stationary, "level string, share double")
 

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylens.config import ship_package
 from policylens.functions.fields import is_visible_file
 
 BOM = "﻿"
@@ -69,6 +70,7 @@ def read_lines(spark: SparkSession, path: str, keep_bom: bool = True) -> DataFra
     raw = _raw_lines(spark, path)
     if not keep_bom:
         return raw.select("line")
+    ship_package(spark)
     numbered = raw.withColumn("rid", F.monotonically_increasing_id())
     # The first line of a file is the lowest id of its first split.
     firsts = (
