@@ -39,10 +39,14 @@ def read_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.select("run_folder", "state", "entries")
 
 
-def state_count_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs rejected for a bad count: run_folder, first_bad_line, reason."""
+def count_run_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of stored counts rejected for a count that is not a whole 64-bit number.
+
+    One row per rejected run: run_folder, its first bad line (by line id) and
+    the reason, so the run can be recounted from its cohort.
+    """
     _, quarantine = split_count_runs(count_lines(spark, data_dir))
-    return quarantine
+    return quarantine.select("run_folder", "first_bad_line", "reason")
 
 
 # DuckDB: count lines with their parsed count, and the runs that hold a bad one.
@@ -75,3 +79,10 @@ SELECT run_folder, CAST(position AS INTEGER) AS position, state, entries FROM (
   FROM good
 ) WHERE position <= 10
 """
+
+COUNT_RUN_QUARANTINE_SQL = _COUNTS_SQL + """
+SELECT run_folder, arg_min(line, line_id) AS first_bad_line,
+       'count is not a whole 64-bit number' AS reason
+FROM (SELECT p.*, c.line_id FROM p JOIN count_lines c USING (run_folder, line))
+WHERE entries IS NULL GROUP BY run_folder
+"""
