@@ -149,21 +149,22 @@ SELECT country, state, date_stamp, previous_level, level FROM (
 def school_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of day-to-day school level transitions (from_level, to_level, transitions).
 
-    A transition joins a jurisdiction's current row to its row of the next
-    calendar day; both levels must be canonical. The join is on (country,
-    state, day), so a heavy jurisdiction spreads over many join keys.
+    A transition is two current rows of one jurisdiction on consecutive
+    calendar days, both with a canonical level. After revisions are resolved
+    a jurisdiction has at most one row per day, so its window holds at most
+    one row per calendar day however many exports repeat it.
     """
+    from pyspark.sql import Window
+
     cur = current_dated_rows(policy_rows(spark, data_dir)).where(
         F.col("school_closing").isin(*CANONICAL_LEVELS)
     )
-    today = cur.select("country", "state", "day", F.col("school_closing").alias("from_level"))
-    tomorrow = cur.select(
-        "country",
-        "state",
-        F.date_sub(F.col("day"), 1).alias("day"),
-        F.col("school_closing").alias("to_level"),
-    )
-    pairs = today.join(tomorrow, ["country", "state", "day"])
+    by_day = Window.partitionBy("country", "state").orderBy("day")
+    pairs = cur.select(
+        F.col("school_closing").alias("from_level"),
+        F.lead("school_closing").over(by_day).alias("to_level"),
+        F.date_diff(F.lead("day").over(by_day), F.col("day")).alias("gap"),
+    ).where(F.col("gap") == 1)
     return pairs.groupBy("from_level", "to_level").agg(F.count(F.lit(1)).alias("transitions"))
 
 
