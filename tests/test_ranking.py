@@ -34,3 +34,12 @@ def test_fewer_states_than_k(spark):
     assert [tuple(r) for r in top_states(df, 10).collect()] == [("Ohio", 2), ("", 1), ("A", 1)]
     empty = spark.createDataFrame([], "state string, entries bigint")
     assert top_states(empty, 10).collect() == []
+
+
+def test_sorted_counts_and_sinks_keep_file_order(spark, tables_dir):
+    from policylens.plans import steps
+
+    ordered = [tuple(r) for r in steps.sorted_control_counts(spark, tables_dir).collect()]
+    assert ordered == sorted(ordered, key=lambda r: (-r[1], r[0].encode("utf-8")))
+    counts = [r.line for r in steps.sink_state_counts(spark, tables_dir).orderBy("position").collect()]
+    assert counts == sorted(counts, key=lambda line: line.split("\t")[0].encode("utf-8"))
