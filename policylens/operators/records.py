@@ -57,38 +57,62 @@ def _apply(const: Column, swaps_since: Column, start: Column) -> Column:
 
 
 def record_starts(lines: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """Adds ``record_offset``: byte offset of the first line of the record each line belongs to.
+    """Adds ``record_offset`` (byte offset of the first line of the line's record) and
+    ``whole_record`` (the line is a record by itself).
 
-    Input columns: source_file, byte_offset, line.
+    Input columns: source_file, byte_offset, line. Every line-level value is
+    computed in one window pass for both possible states at the start of its
+    chunk; one join with the per-chunk result then picks the right one.
     """
+    has_quote = F.col("line").contains('"')
     base = lines.select(
         "source_file",
         "byte_offset",
         "line",
         F.floor(F.col("byte_offset") / chunk_bytes).alias("chunk"),
-        F.col("line").rlike(OPEN_FROM_OUTSIDE).alias("f_out"),
-        F.col("line").rlike(OPEN_FROM_INSIDE).alias("f_in"),
+        # A line without a quote leaves the state as it was: no regex needed.
+        F.when(has_quote, F.col("line").rlike(OPEN_FROM_OUTSIDE)).otherwise(F.lit(False)).alias("f_out"),
+        F.when(has_quote, F.col("line").rlike(OPEN_FROM_INSIDE)).otherwise(F.lit(True)).alias("f_in"),
     )
     in_chunk = Window.partitionBy("source_file", "chunk").orderBy("byte_offset")
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
     local = base.withColumn("_pos", F.row_number().over(in_chunk)).select(
         "*", *_compose(in_chunk, "f_out", "f_in", "c")
     )
     # Swaps counted up to and including the last constant map of the prefix.
     local = local.withColumn(
         "c_swaps_at_const",
-        F.last(F.when(F.col("_pos") == F.col("c_const_pos"), F.col("c_swaps")), ignorenulls=True).over(
-            in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-        ),
+        F.last(F.when(F.col("_pos") == F.col("c_const_pos"), F.col("c_swaps")), ignorenulls=True).over(upto),
     )
     since = F.col("c_swaps") - F.coalesce(F.col("c_swaps_at_const"), F.lit(0))
     local = local.withColumn("after_out", _apply(F.col("c_const"), since, F.lit(False))).withColumn(
         "after_in", _apply(F.col("c_const"), since, F.lit(True))
     )
+    # State before each line, for a chunk that starts outside (_out) or inside (_in) a quote.
+    for hyp, start_state in (("out", False), ("in", True)):
+        before = F.when(F.col("_pos") == 1, F.lit(start_state)).otherwise(F.lag(f"after_{hyp}").over(in_chunk))
+        local = local.withColumn(f"before_{hyp}", before).withColumn(
+            f"start_{hyp}", F.when(~F.col(f"before_{hyp}"), F.col("byte_offset"))
+        )
+    local = local.select(
+        "*",
+        *[F.last(f"start_{h}", ignorenulls=True).over(upto).alias(f"open_start_{h}") for h in ("out", "in")],
+        *[F.lead(f"before_{h}").over(in_chunk).alias(f"next_before_{h}") for h in ("out", "in")],
+    )
 
-    # Chunk maps, composed along the file: the state at the start of each chunk.
+    # Per chunk: its composed map and its last record start under each hypothesis.
     chunks = local.groupBy("source_file", "chunk").agg(
-        F.max(F.struct("byte_offset", "after_out", "after_in")).alias("_last")
-    ).select("source_file", "chunk", F.col("_last.after_out").alias("m_out"), F.col("_last.after_in").alias("m_in"))
+        F.max(F.struct("byte_offset", "after_out", "after_in")).alias("_last"),
+        F.max("start_out").alias("last_start_out"),
+        F.max("start_in").alias("last_start_in"),
+    ).select(
+        "source_file",
+        "chunk",
+        F.col("_last.after_out").alias("m_out"),
+        F.col("_last.after_in").alias("m_in"),
+        "last_start_out",
+        "last_start_in",
+    )
     by_chunk = Window.partitionBy("source_file").orderBy("chunk")
     chunks = chunks.withColumn("_pos", F.row_number().over(by_chunk)).select(
         "*", *_compose(by_chunk, "m_out", "m_in", "k")
@@ -103,36 +127,29 @@ def record_starts(lines: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> D
     chunks = chunks.withColumn("inside_after", _apply(F.col("k_const"), k_since, F.lit(False)))
     chunks = chunks.withColumn(
         "chunk_start_inside", F.coalesce(F.lag("inside_after").over(by_chunk), F.lit(False))
-    ).select("source_file", "chunk", "chunk_start_inside")
+    )
+    chunks = chunks.withColumn(
+        "last_start",
+        F.when(F.col("chunk_start_inside"), F.col("last_start_in")).otherwise(F.col("last_start_out")),
+    ).withColumn(
+        # A record may begin in an earlier chunk: the last start of the chunks before.
+        "carried",
+        F.last("last_start", ignorenulls=True).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)),
+    ).select("source_file", "chunk", "chunk_start_inside", "carried")
 
-    # State before each line: the chunk's start state through the maps of earlier lines.
     joined = local.join(chunks, ["source_file", "chunk"])
-    before = F.when(
-        F.col("_pos") == 1, F.col("chunk_start_inside")
-    ).otherwise(
-        F.when(F.col("chunk_start_inside"), F.lag("after_in").over(in_chunk)).otherwise(
-            F.lag("after_out").over(in_chunk)
-        )
-    )
-    flagged = joined.withColumn("inside_before", before)
-    starts = flagged.withColumn("_start", F.when(~F.col("inside_before"), F.col("byte_offset")))
-    starts = starts.withColumn(
-        "_local_start", F.last("_start", ignorenulls=True).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    # A record may begin in an earlier chunk: carry the last start of earlier chunks.
-    last_start = starts.groupBy("source_file", "chunk").agg(F.max("_start").alias("_chunk_last_start"))
-    carried = last_start.withColumn(
-        "_carried",
-        F.last("_chunk_last_start", ignorenulls=True).over(
-            by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).select("source_file", "chunk", "_carried")
-    out = starts.join(carried, ["source_file", "chunk"], "left")
-    return out.select(
+
+    def pick(name: str) -> Column:
+        return F.when(F.col("chunk_start_inside"), F.col(f"{name}_in")).otherwise(F.col(f"{name}_out"))
+
+    inside_before = pick("before")
+    whole = ~inside_before & ~F.coalesce(pick("next_before"), F.lit(True))
+    return joined.select(
         "source_file",
         "byte_offset",
         "line",
-        F.coalesce(F.col("_local_start"), F.col("_carried")).alias("record_offset"),
+        F.coalesce(pick("open_start"), F.col("carried")).alias("record_offset"),
+        whole.alias("whole_record"),
     )
 
 
@@ -145,14 +162,19 @@ def csv_records(lines: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> Dat
         "line",
         F.when(F.col("byte_offset") == 0, F.regexp_replace("line", "^" + BOM, "")).otherwise(F.col("line")),
     )
-    grouped = tagged.groupBy("source_file", "record_offset").agg(
+    # Only the lines of records that may span lines are gathered per record.
+    single = tagged.where(F.col("whole_record")).select(
+        "source_file", "record_offset", F.col("line").alias("record")
+    )
+    grouped = tagged.where(~F.col("whole_record")).groupBy("source_file", "record_offset").agg(
         F.array_sort(F.collect_list(F.struct("byte_offset", "line"))).alias("_parts")
     )
-    return grouped.select(
+    spanning = grouped.select(
         "source_file",
         "record_offset",
         F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("record"),
     )
+    return single.unionByName(spanning)
 
 
 def policy_records(lines: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
