@@ -14,10 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policylens.config import ship_package
+from policylens.config import ship_package, work_folder
 from policylens.functions.fields import null_as_empty
 from policylens.operators.ranking import count_by_state, top_k_per_group, top_states
-from policylens.operators.revisions import current_dated_rows, latest_revisions
+from policylens.operators.revisions import current_dated_rows, upsert_current
 from policylens.schema import (
     CANONICAL_LEVELS,
     COHORT_LEVELS,
@@ -48,9 +48,15 @@ GROUP BY 1 ORDER BY entries DESC, state LIMIT 10
 """
 
 
-def latest_policy_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per (country, state, date_stamp), the latest revision winning."""
-    return latest_revisions(policy_rows(spark, data_dir))
+def latest_policy_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge all exports into a current table: one row per (country, state, date_stamp).
+
+    The latest revision wins. The merge is stored at ``table`` (a new folder
+    by default) and returned as stored; merging the same input again leaves
+    the table unchanged.
+    """
+    path = table or work_folder(spark, "current-policy")
+    return upsert_current(spark, path, policy_rows(spark, data_dir))
 
 
 # DuckDB: the winning revision of each key, null lowest in every tie-break column.
