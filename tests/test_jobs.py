@@ -161,3 +161,22 @@ def test_incremental_run_that_fails_changes_nothing(spark):
         incremental.incremental_run(spark, exports, base).collect()
     assert len(lines_of(spark, base + "/control")) == 1
     assert counts_before == ["Ohio:\t1"]
+
+
+def test_partitioned_export_rerun_replaces_only_its_partitions(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from policylens.plans import outputs
+
+    path = new_folder() + "/table"
+    first = {(r.cohort, r.state): r.rows for r in outputs.cohort_partitioned_export(spark, tables_dir, path).collect()}
+    control = {k: v for k, v in first.items() if k[0] == "control"}
+    # Rewrite only the lockdown partitions from a copy that holds lockdown rows alone.
+    lockdown_only = spark.read.parquet(path).where(F.col("cohort") == "lockdown")
+    staged = new_folder() + "/lockdown"
+    lockdown_only.write.parquet(staged)
+    outputs.write_cohort_table(spark.read.parquet(staged), path)
+    after = {(r.cohort, r.state): r.rows for r in spark.read.parquet(path).groupBy("cohort", "state").count()
+             .withColumnRenamed("count", "rows").collect()}
+    assert {k: v for k, v in after.items() if k[0] == "control"} == control
+    assert after == first
