@@ -180,3 +180,15 @@ def test_partitioned_export_rerun_replaces_only_its_partitions(spark, tables_dir
              .withColumnRenamed("count", "rows").collect()}
     assert {k: v for k, v in after.items() if k[0] == "control"} == control
     assert after == first
+
+
+def test_read_lines_keeps_byte_order_mark_and_skips_hidden_files(spark):
+    root = new_folder()
+    write_export(root, "a/one.csv", ["head,er", "", "  ", "x,y"], bom=True)
+    write_export(root, "b/two.csv", ["head,er", "z"])
+    write_export(root, "b/_three.csv", ["hidden"])
+    write_export(root, "b/.four.csv", ["hidden"])
+    kept = sorted(r.line for r in read_lines(spark, root).collect())
+    assert kept == sorted(["﻿head,er", "", "  ", "x,y", "head,er", "z"])
+    plain = sorted(r.line for r in read_lines(spark, root, keep_bom=False).collect())
+    assert plain == sorted(["head,er", "", "  ", "x,y", "head,er", "z"])
