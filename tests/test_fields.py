@@ -86,3 +86,28 @@ def test_missing_fields_are_empty_not_null(spark):
 def test_well_formed_guard(spark):
     df = filter_well_formed(parse_policy(_lines(spark, ["A14", "D1", "A11", "A1"]), keep=("case",)))
     assert {r.case for r in df.collect()} == {"A1"}
+
+
+def test_valid_dates_levels_and_utc_days(spark):
+    import datetime
+
+    from policylens.functions.fields import numeric_level, utc_date, valid_date
+
+    texts = ["20200229", "20210229", "20201301", "2020-01-01", " 20200101", "2020010", "", "20221231"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.d for r in df.select(valid_date("t").alias("d")).collect()]
+    assert got == [
+        datetime.date(2020, 2, 29), None, None, None, None, None, None, datetime.date(2022, 12, 31)
+    ]
+    levels = spark.createDataFrame([(x,) for x in ["3.00", "3", "3.", "NA", "", "-1", "2.5"]], "t string")
+    assert [r.v for r in levels.select(numeric_level("t").alias("v")).collect()] == [3.0, 3.0, None, None, None, None, 2.5]
+    stamps = spark.createDataFrame(
+        [(datetime.datetime(2021, 3, 2, 3, 0),)], "ts timestamp"
+    )
+    # 03:00 UTC on 2 March is still 1 March in Los Angeles; the UTC day must not move.
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        utc = stamps.select(utc_date("ts").alias("d")).first().d
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == datetime.date(2021, 3, 2)
