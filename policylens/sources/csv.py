@@ -4,6 +4,11 @@ Notes may hold commas, doubled quotes and newlines inside quotes, so a
 record may span lines. Spark's CSV source in ``multiLine`` mode parses such
 files; the schema is given, never inferred. A multi-line file is read by one
 task (it cannot be split safely), so exports should stay file-sized.
+
+On well-formed CSV it gives the same rows as ``operators.records.policy_records``,
+which reads the stored lines instead and splits files across tasks. The two
+differ on malformed quoting: text after a closing quote, and a quote left
+open to the end of the file, keep their quote characters here.
 """
 
 from __future__ import annotations

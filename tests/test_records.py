@@ -109,3 +109,33 @@ def test_note_with_newline_is_one_field(spark):
     rows = {r.state: r for r in policy_records(_lines(spark)).collect()}
     assert rows["Ohio"].school_closing_notes == 'closed, then\nreopened "partly"'
     assert rows["Iowa"].school_closing_notes == 'a "q" btail'
+
+
+def test_csv_reader_agrees_on_well_formed_csv(spark):
+    import os
+    import re
+    import tempfile
+
+    from policylens.sources.csv import read_policy_csv
+
+    root = tempfile.mkdtemp(prefix="csv-")
+    closed = {
+        "exports/a/r.csv": FILES["exports/a/responses.csv"][:6],
+        "exports/b/r.csv": ["country,code", 'United States,USA,Maine,US_ME,20200106,0.00,,"x, ""y""",0.00'],
+    }
+    for name, lines in closed.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w", encoding="utf-8") as fh:
+            fh.write("".join(x + "\n" for x in lines))
+    got = Counter(
+        tuple([re.sub(r"^.*/exports/", "exports/", r[0])] + list(r[1:])) for r in read_policy_csv(spark, root).collect()
+    )
+    data = []
+    for name, lines in closed.items():
+        offset = 0
+        for line in lines:
+            data.append((name, offset, line))
+            offset += len(line.encode("utf-8")) + 1
+    lines_df = spark.createDataFrame(data, "source_file string, byte_offset long, line string")
+    expected = Counter(tuple(r) for r in policy_records(lines_df).collect())
+    assert got == expected
