@@ -166,23 +166,30 @@ FROM us WHERE d IS NOT NULL GROUP BY 1
 """
 
 
-def current_cohort_day_counts(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """Per state: days, and days whose latest exported line is lockdown or control.
+def current_state_days(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """One row per state and day: ``is_lockdown`` and ``is_control`` of its current line.
 
     The current line of a state-day is the one with the latest exported_at,
-    then the greatest line text.
+    then the greatest line text. The pick is a map-side combined ``max``, so
+    a state-day exported many times costs one row per task in the shuffle.
     """
     rows = _dated_us(spark, data_dir, "exported_at", country=country)
     latest = rows.groupBy("state", "day").agg(
         F.max(F.struct("exported_at", "line", "school_closing", "workplace_closing")).alias("cur")
     )
+
     def cur_level(lvl: str):
         return (F.col("cur.school_closing") == lvl) & (F.col("cur.workplace_closing") == lvl)
 
-    return latest.groupBy("state").agg(
+    return latest.select("state", "day", cur_level("3.00").alias("is_lockdown"), cur_level("0.00").alias("is_control"))
+
+
+def current_cohort_day_counts(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Per state: days, and days whose latest exported line is lockdown or control."""
+    return current_state_days(spark, data_dir, country).groupBy("state").agg(
         F.count(F.lit(1)).alias("days"),
-        F.count(F.when(cur_level("3.00"), 1)).alias("lockdown_days"),
-        F.count(F.when(cur_level("0.00"), 1)).alias("control_days"),
+        F.count(F.when(F.col("is_lockdown"), 1)).alias("lockdown_days"),
+        F.count(F.when(F.col("is_control"), 1)).alias("control_days"),
     )
 
 
@@ -196,6 +203,31 @@ FROM cur GROUP BY 1
 """
 
 
+def cohort_state_month_matrix(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Days, lockdown days and control days per state and month (yyyyMM).
+
+    Each state-day counts once, classified by its current line, so revisions
+    do not double-count a day. This is the state-by-month panel a
+    difference-in-differences comparison of the two cohorts starts from.
+    """
+    days = current_state_days(spark, data_dir, country)
+    return days.groupBy("state", F.date_format("day", "yyyyMM").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count(F.when(F.col("is_lockdown"), 1)).alias("lockdown_days"),
+        F.count(F.when(F.col("is_control"), 1)).alias("control_days"),
+    )
+
+
+COHORT_STATE_MONTH_MATRIX_SQL = LINES_CTE + """
+, cur AS (SELECT f2, d, arg_max(f5, (exported_at, line)) AS s, arg_max(f8, (exported_at, line)) AS w
+          FROM us WHERE d IS NOT NULL GROUP BY f2, d)
+SELECT f2 AS state, strftime(d, '%Y%m') AS month, count(*) AS days,
+       count(*) FILTER (WHERE s = '3.00' AND w = '3.00') AS lockdown_days,
+       count(*) FILTER (WHERE s = '0.00' AND w = '0.00') AS control_days
+FROM cur GROUP BY 1, 2
+"""
+
+
 def approx_distinct_dates_per_state(
     spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, rsd: float = 0.01
 ) -> DataFrame:
