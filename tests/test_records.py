@@ -139,3 +139,25 @@ def test_csv_reader_agrees_on_well_formed_csv(spark):
     lines_df = spark.createDataFrame(data, "source_file string, byte_offset long, line string")
     expected = Counter(tuple(r) for r in policy_records(lines_df).collect())
     assert got == expected
+
+
+def test_records_of_real_exports_match_reader(spark, tables_dir):
+    import pandas as pd
+
+    from policylens.sources.tables import export_lines
+
+    pdf = pd.read_parquet(f"{tables_dir}/response_lines.parquet")
+    names = pdf["source_file"].str.split("/").str[-1]
+    pdf = pdf[~names.str.match(r"^[_.]")].sort_values(["source_file", "byte_offset"])
+    expected = Counter()
+    for name, group in pdf.groupby("source_file"):
+        text = "\n".join(group["line"])
+        if text.startswith("﻿"):
+            text = text[1:]
+        for rec in read_records(text)[1:]:
+            if rec == [""]:
+                continue
+            values = [(rec[i] if i < len(rec) else "") for i in range(26)]
+            expected[tuple([name] + [v if v != "" else None for v in values])] += 1
+    got = Counter(tuple(r) for r in policy_records(export_lines(spark, tables_dir)).collect())
+    assert got == expected
