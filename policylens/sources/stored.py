@@ -9,7 +9,7 @@ any other count is rejected whole, since its counts cannot be trusted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylens.functions.text import cohort_line_state
@@ -47,20 +47,20 @@ def split_count_runs(lines: DataFrame, run_col: str = "run_folder") -> tuple[Dat
     """Split parsed count lines into (good rows, quarantine).
 
     A run with any bad count goes to the quarantine whole, reported by its
-    first bad line with the reason; its other lines are not used.
+    first bad line with the reason; its other lines are not used. The bad
+    runs are found by aggregating only the bad lines, then removed with an
+    anti-join, so a run with very many lines never lands in one task.
     """
     parsed = parse_count_lines(lines)
-    run_has_bad = F.max(F.col("bad").cast("int")).over(Window.partitionBy(run_col))
-    flagged = parsed.withColumn("run_bad", run_has_bad == 1)
-    good = flagged.where(~F.col("run_bad")).drop("run_bad", "bad", "count_text")
     order_col = "line_id" if "line_id" in lines.columns else "line"
     quarantine = (
-        flagged.where(F.col("bad"))
+        parsed.where(F.col("bad"))
         .groupBy(run_col)
         .agg(F.min_by(F.col("line"), F.col(order_col)).alias("first_bad_line"))
         .withColumn("reason", F.lit("count is not a whole 64-bit number"))
     )
-    return good, quarantine
+    good = parsed.where(~F.col("bad")).join(quarantine.select(run_col), run_col, "left_anti")
+    return good.drop("bad", "count_text"), quarantine
 
 
 def read_state_counts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
