@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a batch run of the library expects; callers may override any.
+# Settings a batch run of the library expects; any setting given to spark-submit wins.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,11 +26,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "policylens", master: str | None = None) -> SparkSession:
+    from pyspark import SparkConf
+
+    given = SparkConf()
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
+        if not given.contains(key):
+            builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
