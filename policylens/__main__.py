@@ -6,6 +6,8 @@
     python -m policylens cohort       <lockdown|control> <country-folder> <output>
     python -m policylens top-states   <cohort-folder> <counts-folder> <ranking-folder>
     python -m policylens incremental  <exports> <base>
+    python -m policylens query        <name> <tables> [--output <folder>]
+    python -m policylens stream       <job> <exports> <output> <checkpoint> [--continuous]
 
 Exits 0 on success and non-zero when a stage fails; a failing stage stops
 the run before any later stage starts.
@@ -18,6 +20,16 @@ import sys
 
 from policylens.config import build_session
 
+# Streaming jobs by command-line name (functions of policylens.streaming.jobs).
+STREAM_JOBS = {
+    "country": "start_country_extract",
+    "control-counts": "start_control_counts",
+    "top-states": "start_top_control_states",
+    "lockdown-by-date": "start_lockdown_by_date",
+    "cohorts": "start_cohorts",
+    "new-lockdown-states": "start_new_lockdown_states",
+}
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="policylens")
@@ -38,6 +50,16 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("cohort_folder")
     p.add_argument("counts_folder")
     p.add_argument("ranking_folder")
+    p = sub.add_parser("query")
+    p.add_argument("name")
+    p.add_argument("tables")
+    p.add_argument("--output", help="store the result as Parquet here instead of printing it")
+    p = sub.add_parser("stream")
+    p.add_argument("job", choices=sorted(STREAM_JOBS))
+    p.add_argument("exports")
+    p.add_argument("output")
+    p.add_argument("checkpoint")
+    p.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
     args = parser.parse_args(argv)
 
     from policylens.plans import incremental, jobs
@@ -53,6 +75,11 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "country":
             jobs.extract_country(spark, args.exports, args.output, args.country)
             result = None
+        elif args.command == "query":
+            result = _run_query(spark, args)
+        elif args.command == "stream":
+            _run_stream(spark, args)
+            result = None
         elif args.command == "cohort":
             jobs.extract_cohort(spark, args.country_folder, args.output, args.cohort)
             result = None
@@ -60,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
             result = jobs.rank_cohort(spark, args.cohort_folder, args.counts_folder, args.ranking_folder)
         if result is not None:
             for row in result.collect():
-                print(f"{row.state}\t{row.entries}")
+                print("\t".join("" if v is None else str(v) for v in row))
     except Exception as exc:
         print(f"policylens {args.command} failed: {exc}", file=sys.stderr)
         return 1
@@ -69,5 +96,29 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _run_query(spark, args):
+    from policylens.catalog import BATCH_QUERIES, STORING_QUERIES
+
+    if args.name in STORING_QUERIES:
+        return STORING_QUERIES[args.name](spark, args.tables, args.output)
+    if args.name not in BATCH_QUERIES:
+        raise KeyError(f"unknown query {args.name}; known: {', '.join(sorted(BATCH_QUERIES) + sorted(STORING_QUERIES))}")
+    df = BATCH_QUERIES[args.name](spark, args.tables)
+    if args.output:
+        df.write.mode("errorifexists").parquet(args.output)
+        return None
+    return df
+
+
+def _run_stream(spark, args) -> None:
+    from policylens.streaming import jobs as streams
+    from policylens.streaming.sources import run_until_caught_up
+
+    start = getattr(streams, STREAM_JOBS[args.job])
+    started = start(spark, args.exports, args.output, args.checkpoint, trigger_once=not args.continuous)
+    for query in started if isinstance(started, list) else [started]:
+        run_until_caught_up(query)
+
+
 if __name__ == "__main__":
     sys.exit(main())

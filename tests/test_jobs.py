@@ -192,3 +192,19 @@ def test_read_lines_keeps_byte_order_mark_and_skips_hidden_files(spark):
     assert kept == sorted(["﻿head,er", "", "  ", "x,y", "head,er", "z"])
     plain = sorted(r.line for r in read_lines(spark, root, keep_bom=False).collect())
     assert plain == sorted(["head,er", "", "  ", "x,y", "head,er", "z"])
+
+
+def test_command_line_query_and_stream(tables_dir):
+    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    shown = subprocess.run([sys.executable, "-m", "policylens", "query", "top10_lockdown_states", tables_dir],
+                           env=env, capture_output=True, text=True, timeout=600)
+    assert shown.returncode == 0, shown.stderr[-2000:]
+    assert len(shown.stdout.splitlines()) <= 10 and "\t" in shown.stdout
+    unknown = subprocess.run([sys.executable, "-m", "policylens", "query", "no_such_query", tables_dir],
+                             env=env, capture_output=True, text=True, timeout=600)
+    assert unknown.returncode != 0
+    exports, out = exports_with_cases(), new_folder()
+    streamed = subprocess.run(
+        [sys.executable, "-m", "policylens", "stream", "country", exports, out + "/lines", out + "/checkpoint"],
+        env=env, capture_output=True, text=True, timeout=600)
+    assert streamed.returncode == 0, streamed.stderr[-2000:]
