@@ -49,6 +49,7 @@ BATCH_QUERIES = {
         timeline.same_day_cohort_sizes,
         timeline.current_cohort_day_counts,
         timeline.cohort_state_month_matrix,
+        timeline.lockdown_overlap_with_state,
         timeline.approx_distinct_dates_per_state,
         estimates.approx_top_control_states,
         estimates.sampled_state_counts,

@@ -90,6 +90,56 @@ FROM episodes GROUP BY state
 """
 
 
+def lockdown_overlap_with_state(
+    spark: SparkSession, data_dir: str, state: str | None = None, country: str = DEFAULT_COUNTRY
+) -> DataFrame:
+    """Lockdown days every other state shares with one state, and their Jaccard share.
+
+    ``state`` defaults to the state with the most lockdown days (ties: the
+    first in byte order). Each state's days meet only the one state's days
+    (an equi-join on the day), so no state is paired with every other. Rows:
+    state_a (the chosen state), state_b, common_days, jaccard; states with no
+    common day are absent.
+    """
+    days = lockdown_days(spark, data_dir, country).select("state", "day")
+    totals = days.groupBy("state").agg(F.count(F.lit(1)).alias("n"))
+    if state is None:
+        chosen = totals.orderBy(F.col("n").desc(), F.col("state").asc()).first()
+    else:
+        chosen = totals.where(F.col("state") == state).first()
+    if chosen is None:
+        return spark.createDataFrame([], "state_a string, state_b string, common_days bigint, jaccard double")
+    state, anchor_total = chosen["state"], chosen["n"]
+    anchor = days.where(F.col("state") == state).select("day")
+    common = (
+        days.where(F.col("state") != state)
+        .join(anchor, "day")
+        .groupBy("state")
+        .agg(F.count(F.lit(1)).alias("common_days"))
+        .join(totals, "state")
+    )
+    union_days = F.col("n") + F.lit(anchor_total) - F.col("common_days")
+    return common.select(
+        F.lit(state).alias("state_a"),
+        F.col("state").alias("state_b"),
+        "common_days",
+        (F.col("common_days") / union_days).cast("double").alias("jaccard"),
+    )
+
+
+LOCKDOWN_OVERLAP_WITH_STATE_SQL = LINES_CTE + """
+, days AS (SELECT DISTINCT f2 AS state, d FROM us WHERE f5 = '3.00' AND f8 = '3.00' AND d IS NOT NULL)
+, totals AS (SELECT state, count(*) AS n FROM days GROUP BY 1)
+, anchor AS (SELECT state, n FROM totals ORDER BY n DESC, state LIMIT 1)
+SELECT a.state AS state_a, b.state AS state_b, count(*) AS common_days,
+       CAST(count(*) AS DOUBLE) / (max(tb.n) + max(a.n) - count(*)) AS jaccard
+FROM anchor a JOIN days da ON da.state = a.state
+JOIN days b ON b.d = da.d AND b.state <> a.state
+JOIN totals tb ON tb.state = b.state
+GROUP BY 1, 2
+"""
+
+
 def approx_episode_length_quantiles(
     spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, accuracy: int = 10_000
 ) -> DataFrame:

@@ -121,3 +121,30 @@ def test_cesaro_limit_of_periodic_chain():
     assert np.allclose(records.cesaro_limit_shares(["a", "b"], p), [0.5, 0.5])
     absorbing = np.array([[1.0, 0.0], [0.5, 0.5]])
     assert np.allclose(records.cesaro_limit_shares(["a", "b"], absorbing), [1.0, 0.0])
+
+
+def test_lockdown_overlap_with_one_state(spark):
+    import os
+    import tempfile
+
+    import pandas as pd
+
+    from policylens.plans import timeline
+
+    # Made-up lockdown lines: Ohio 4 days, Iowa shares 2 of them, Utah 1, Maine none.
+    def line(state, day):
+        return f"United States,USA,{state},X,{day},3.00,1,n,3.00,1,a"
+
+    lines = [line("Ohio", d) for d in ("20200301", "20200302", "20200303", "20200304")]
+    lines += [line("Iowa", d) for d in ("20200302", "20200303", "20200310")] + [line("Iowa", "20200302")]
+    lines += [line("Utah", "20200304"), line("Maine", "20200401")]
+    folder = tempfile.mkdtemp(prefix="overlap-")
+    pd.DataFrame(
+        {"line_id": range(len(lines)), "source_file": "exports/x/r.csv", "byte_offset": range(len(lines)),
+         "exported_at": pd.Timestamp("2020-04-02", tz="UTC"), "line": lines}
+    ).to_parquet(os.path.join(folder, "response_lines.parquet"))
+    got = {r.state_b: (r.state_a, r.common_days, round(r.jaccard, 6))
+           for r in timeline.lockdown_overlap_with_state(spark, folder).collect()}
+    assert got == {"Iowa": ("Ohio", 2, round(2 / 5, 6)), "Utah": ("Ohio", 1, round(1 / 4, 6))}
+    chosen = {r.state_b for r in timeline.lockdown_overlap_with_state(spark, folder, state="Utah").collect()}
+    assert chosen == {"Ohio"}
