@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylens.config import work_folder
 from policylens.operators.ranking import count_by_state, top_k_per_group, top_states
 from policylens.sources.stored import cohort_states, split_count_runs
 from policylens.sources.tables import cohort_lines, count_lines
@@ -33,9 +34,14 @@ GROUP BY 1 ORDER BY entries DESC, state LIMIT 10
 """
 
 
-def read_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of every stored counts file whose run has only whole-number counts."""
-    good, _ = split_count_runs(count_lines(spark, data_dir))
+def read_state_counts(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed rows of every stored counts file whose run has only whole-number counts.
+
+    Rejected runs, each with its first bad line and the reason, are stored
+    at ``quarantine`` (a new folder by default) as Parquet.
+    """
+    good, bad = split_count_runs(count_lines(spark, data_dir))
+    bad.write.mode("errorifexists").parquet(quarantine or work_folder(spark, "count-quarantine"))
     return good.select("run_folder", "state", "entries")
 
 
@@ -65,11 +71,28 @@ WITH c AS (
 READ_STATE_COUNTS_SQL = _COUNTS_SQL + "SELECT run_folder, state, entries FROM good"
 
 
-def rank_stored_counts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Top ``k`` lines of each good run by count, then state; repeated states stay separate."""
-    good, _ = split_count_runs(count_lines(spark, data_dir))
+def rank_stored_counts(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10) -> DataFrame:
+    """Top ``k`` lines of each good run by count, then state; repeated states stay separate.
+
+    Under ``output`` (a new folder by default) each good run gets one ranking
+    file (``rankings/run_folder=<run>/``, lines ``state<TAB>entries`` in rank
+    order) and each failed run is reported with its first bad line
+    (``failed_runs``).
+    """
+    good, bad = split_count_runs(count_lines(spark, data_dir))
     top = top_k_per_group(good, ("run_folder",), [F.col("entries").desc(), F.col("state").asc()], k)
-    return top.select("run_folder", "position", "state", "entries")
+    top = top.select("run_folder", "position", "state", "entries")
+    base = output or work_folder(spark, "run-rankings")
+    (
+        top.repartition("run_folder")
+        .sortWithinPartitions("run_folder", "position")
+        .select("run_folder", F.concat("state", F.lit("\t"), F.col("entries").cast("string")).alias("value"))
+        .write.mode("errorifexists")
+        .partitionBy("run_folder")
+        .text(f"{base}/rankings")
+    )
+    bad.write.mode("errorifexists").parquet(f"{base}/failed_runs")
+    return top
 
 
 RANK_STORED_COUNTS_SQL = _COUNTS_SQL + """

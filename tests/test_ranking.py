@@ -43,3 +43,26 @@ def test_sorted_counts_and_sinks_keep_file_order(spark, tables_dir):
     assert ordered == sorted(ordered, key=lambda r: (-r[1], r[0].encode("utf-8")))
     counts = [r.line for r in steps.sink_state_counts(spark, tables_dir).orderBy("position").collect()]
     assert counts == sorted(counts, key=lambda line: line.split("\t")[0].encode("utf-8"))
+
+
+def test_run_rankings_are_one_file_per_good_run(spark, tables_dir):
+    import os
+    import tempfile
+
+    from policylens.plans import stored
+
+    out = tempfile.mkdtemp(prefix="rankings-") + "/out"
+    top = stored.rank_stored_counts(spark, tables_dir, output=out).collect()
+    runs = {r.run_folder for r in top}
+    folders = [d for d in os.listdir(out + "/rankings") if d.startswith("run_folder=")]
+    assert len(folders) == len(runs)
+    for d in folders:
+        files = [f for f in os.listdir(f"{out}/rankings/{d}") if f.startswith("part-")]
+        assert len(files) == 1
+        with open(f"{out}/rankings/{d}/{files[0]}", encoding="utf-8") as fh:
+            lines = fh.read().splitlines()
+        counts = [int(x.rsplit("\t", 1)[1]) for x in lines]
+        assert counts == sorted(counts, reverse=True) and 0 < len(lines) <= 10
+    failed = spark.read.parquet(out + "/failed_runs").collect()
+    assert failed and all(r.first_bad_line for r in failed)
+    assert not runs & {r.run_folder for r in failed}
