@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,13 @@ def roll_forward(spark: SparkSession, base: str) -> None:
             _apply(spark, base, run)
 
 
+def _listed_form(uri: str) -> str:
+    """A file URI as the file listing writes it (``scheme:/path``, not percent-encoded)."""
+    parsed = urlparse(uri)
+    path = unquote(parsed.path)
+    return f"{parsed.scheme}://{parsed.netloc}{path}" if parsed.netloc else f"{parsed.scheme}:{path}"
+
+
 def processed_files(spark: SparkSession, base: str) -> DataFrame:
     manifest = _paths(base)["manifest"]
     if not fs.list_names(spark, manifest):
@@ -106,16 +114,28 @@ def incremental_run(spark: SparkSession, exports: str, base: str, country: str =
     """Process the export files not yet processed; returns the current ranking (state, entries)."""
     p = _paths(base)
     roll_forward(spark, base)
-    new_files = export_files(spark, exports).join(processed_files(spark, base), "path", "left_anti")
-    paths = [r.path for r in new_files.collect()]
-    if not paths:
-        if fs.exists(spark, p["ranking"]):
+    first_run = not fs.list_names(spark, p["manifest"])
+    listing = export_files(spark, exports)
+    if first_run:
+        # Nothing processed yet: read the whole folder. The manifest is the read's own
+        # file list, fixed when the read is defined, so a file landing meanwhile waits.
+        if listing.isEmpty():
+            return spark.createDataFrame([], "state string, entries bigint")
+        folder = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(exports)
+        manifest = spark.createDataFrame(
+            [(_listed_form(x),) for x in folder.inputFiles()], "path string"
+        ).where(is_visible_file("path"))
+        lines = folder.where(is_visible_file(F.col("_metadata.file_path"))).select(F.col("value").alias("line"))
+    else:
+        # Only the files that landed since the last run (their paths are few).
+        paths = [r.path for r in listing.join(processed_files(spark, base), "path", "left_anti").collect()]
+        if not paths:
             return _read_ranking(spark, p["ranking"])
-        return spark.createDataFrame([], "state string, entries bigint")
+        manifest = spark.createDataFrame([(x,) for x in paths], "path string")
+        lines = spark.read.option("lineSep", "\n").text(paths).select(F.col("value").alias("line"))
 
     run = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     stage = f"{p['staging']}/{run}"
-    lines = spark.read.option("lineSep", "\n").text(paths).select(F.col("value").alias("line"))
     us = lines.where(F.col("line").startswith(country + ",") | (F.col("line") == country))
     tagged = []
     for cohort in ("lockdown", "control"):
@@ -139,7 +159,7 @@ def incremental_run(spark: SparkSession, exports: str, base: str, country: str =
     merged = added.groupBy("state").agg(F.sum("entries").cast("bigint").alias("entries"))
     write_counts(merged, f"{stage}/counts")
     write_ranking(top_states(merged, k), f"{stage}/ranking")
-    spark.createDataFrame([(x,) for x in paths], "path string").coalesce(1).write.parquet(f"{stage}/manifest")
+    manifest.write.parquet(f"{stage}/manifest")
     fs.write_text(spark, f"{stage}/{COMMITTED}", run)
     _apply(spark, base, run)
     return _read_ranking(spark, p["ranking"])

@@ -208,3 +208,12 @@ def test_command_line_query_and_stream(tables_dir):
         [sys.executable, "-m", "policylens", "stream", "country", exports, out + "/lines", out + "/checkpoint"],
         env=env, capture_output=True, text=True, timeout=600)
     assert streamed.returncode == 0, streamed.stderr[-2000:]
+
+
+def test_incremental_runs_with_spaces_in_paths(spark):
+    exports, base = new_folder(), new_folder() + "/inc"
+    write_export(exports, "exports/day one/responses.csv", ["h", CASES["A2"]])
+    assert [tuple(r) for r in incremental.incremental_run(spark, exports, base).collect()] == [("Ohio", 1)]
+    write_export(exports, "exports/day two/responses.csv", ["h", CASES["A4"]])
+    assert sorted(tuple(r) for r in incremental.incremental_run(spark, exports, base).collect()) == [("", 1), ("Ohio", 1)]
+    assert sorted(tuple(r) for r in incremental.incremental_run(spark, exports, base).collect()) == [("", 1), ("Ohio", 1)]
