@@ -17,7 +17,7 @@ from policylens.operators.ranking import count_by_state, sort_by_entries, top_st
 from policylens.plans.common import LINES_CTE, country_lines, lines_of, parsed_lines
 from policylens.schema import COHORT_MEASURE_COLUMNS, DEFAULT_COUNTRY, POLICY_COLUMNS
 from policylens.sinks.text import write_cohort, write_counts, write_lines, write_ranking
-from policylens.sources.files import read_lines
+from policylens.sources.files import read_lines, read_numbered_lines
 
 _COHORT_FIELDS = (5, 7, 8, 10, 11, 13, 14, 16, 17, 19, 20, 22, 23, 25)
 
@@ -138,7 +138,7 @@ def sink_state_counts(spark: SparkSession, data_dir: str, output: str | None = N
     """Write the control counts file; returns its lines with their place in the file."""
     path = output or work_folder(spark, "counts")
     write_counts(control_counts(spark, data_dir), path)
-    return _numbered(spark, path)
+    return read_numbered_lines(spark, path)
 
 
 SINK_STATE_COUNTS_SQL = LINES_CTE + f"""
@@ -152,7 +152,7 @@ def sink_ranking(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write the top-ten ranking file; returns its lines with their place in the file."""
     path = output or work_folder(spark, "ranking")
     write_ranking(top_control_states(spark, data_dir), path)
-    return _numbered(spark, path)
+    return read_numbered_lines(spark, path)
 
 
 SINK_RANKING_SQL = LINES_CTE + f"""
@@ -161,10 +161,3 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, f2) AS INTEGER) AS positi
 FROM l WHERE {_CONTROL_WHERE} GROUP BY f2 ORDER BY position LIMIT 10
 """
 
-
-def _numbered(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a single-file output with their 1-based place in the file."""
-    from pyspark.sql import Window
-
-    lines = _stored(spark, path).withColumn("_id", F.monotonically_increasing_id())
-    return lines.select(F.row_number().over(Window.orderBy("_id")).alias("position"), "line")

@@ -88,3 +88,15 @@ def read_lines(spark: SparkSession, path: str, keep_bom: bool = True) -> DataFra
         .otherwise(F.col("line"))
         .alias("line")
     )
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a small single-file output with their 1-based place in the file (position, line).
+
+    Meant for the one-file counts and ranking outputs: the numbering runs in
+    one task over the file's lines, in file order.
+    """
+    from pyspark.sql import Window
+
+    lines = read_lines(spark, path, keep_bom=False).withColumn("_id", F.monotonically_increasing_id())
+    return lines.select(F.row_number().over(Window.orderBy("_id")).alias("position"), "line")
