@@ -217,3 +217,27 @@ def test_incremental_runs_with_spaces_in_paths(spark):
     write_export(exports, "exports/day two/responses.csv", ["h", CASES["A4"]])
     assert sorted(tuple(r) for r in incremental.incremental_run(spark, exports, base).collect()) == [("", 1), ("Ohio", 1)]
     assert sorted(tuple(r) for r in incremental.incremental_run(spark, exports, base).collect()) == [("", 1), ("Ohio", 1)]
+
+
+def test_quarantine_and_one_pass_cohort_folders(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from policylens.plans import outputs
+
+    out = new_folder() + "/q"
+    rows = outputs.line_quarantine(spark, tables_dir, out).collect()
+    stored = spark.read.parquet(out)
+    accepted = stored.where(F.col("outcome") == "accepted")
+    quarantined = stored.where(F.col("outcome") == "quarantined")
+    assert accepted.count() == sum(1 for r in rows if r.accepted)
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
+    assert {r.reason for r in quarantined.select("reason").distinct().collect()} <= {"too_few_fields", "empty_country"}
+    assert {"_SUCCESS", "outcome=accepted", "outcome=quarantined"} <= set(os.listdir(out))
+
+    base = new_folder() + "/both"
+    cohort_rows = outputs.both_cohorts_one_pass(spark, tables_dir, base).collect()
+    for cohort in ("lockdown", "control"):
+        text = lines_of(spark, f"{base}/{cohort}")
+        assert len(text) == sum(1 for r in cohort_rows if r.cohort == cohort)
+        assert all(",\t" in t for t in text)
+        assert fs.is_complete(spark, f"{base}/{cohort}")
