@@ -96,3 +96,20 @@ def test_first_difference(spark):
     )
     got = [r.d for r in df.select(first_difference(F.col("plain"), F.col("quoted")).alias("d")).collect()]
     assert got == [1, None]
+
+
+def test_disagreements_of_real_exports(spark, tables_dir):
+    import pandas as pd
+
+    from policylens.plans.audits import quote_split_disagreements
+
+    pdf = pd.read_parquet(f"{tables_dir}/response_lines.parquet")
+    pdf = pdf[~pdf["source_file"].str.split("/").str[-1].str.match(r"^[_.]")]
+    expected = {}
+    for line_id, line in zip(pdf["line_id"], pdf["line"]):
+        plain, quoted = pad(line.split(",")), pad(parse_by_hand(line))
+        first = next((i for i in range(26) if plain[i] != quoted[i]), None)
+        if first is not None:
+            expected[int(line_id)] = first
+    got = {r.line_id: r.first_field for r in quote_split_disagreements(spark, tables_dir).collect()}
+    assert got == expected
