@@ -12,8 +12,8 @@ Every stage writes to a hidden attempt folder under ``<base>/_attempts`` and
 is moved into place only when Spark has written all of it, so a stage
 folder either is complete or does not exist. A resumed run skips complete
 stages, sets aside (never deletes) an incomplete folder left by another
-writer, and redoes that stage and the ones after it. Any failure raises, so
-the command-line entry exits non-zero and no later stage starts.
+writer, and redoes that stage and every stage that reads it. Any failure
+raises, so the command-line entry exits non-zero and no later stage starts.
 """
 
 from __future__ import annotations
