@@ -59,6 +59,7 @@ BATCH_QUERIES = {
         records.level_transition_rates,
         records.stationary_level_distribution,
         records.notes_top_terms,
+        records.level_spell_lengths,
         quoted.top10_control_states_quoted,
         stored.read_cohort_states,
         stored.read_state_counts,

@@ -245,6 +245,55 @@ def stationary_level_distribution(spark: SparkSession, data_dir: str) -> DataFra
     return counts.mapInPandas(_stationary, "level string, share double")
 
 
+def level_spell_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long jurisdictions stay at one level: spells per measure, level and length.
+
+    From the current row of each jurisdiction-day (real dates, canonical
+    levels), a spell is a maximal run of consecutive calendar days at the
+    same level of one measure. Rows: measure, level, spell_days, spells.
+    Each window holds one jurisdiction's days at one level of one measure.
+    """
+    from pyspark.sql import Window
+
+    cur = current_dated_rows(policy_rows(spark, data_dir))
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("level")) for m in MEASURES])
+    levels = cur.select("country", "state", "day", F.inline(pairs)).where(F.col("level").isin(*CANONICAL_LEVELS))
+    keys = ("country", "state", "measure", "level")
+    order = Window.partitionBy(*keys).orderBy("day")
+    tagged = levels.withColumn("_spell", F.date_sub(F.col("day"), F.row_number().over(order)))
+    spells = tagged.groupBy(*keys, "_spell").agg(F.count(F.lit(1)).cast("int").alias("spell_days"))
+    return spells.groupBy("measure", "level", "spell_days").agg(F.count(F.lit(1)).alias("spells"))
+
+
+LEVEL_SPELL_LENGTHS_SQL = """
+WITH ranked AS (
+  SELECT *, coalesce(country, '') AS kc, coalesce(state, '') AS ks, coalesce(date_stamp, '') AS kd,
+         row_number() OVER (
+           PARTITION BY coalesce(country, ''), coalesce(state, ''), coalesce(date_stamp, '')
+           ORDER BY exported_at DESC, source_file DESC, {order}) AS rn
+  FROM policy_rows
+), dated AS (
+  SELECT kc AS country, ks AS state, CAST(try_strptime(kd, '%Y%m%d') AS DATE) AS d, *
+  FROM ranked WHERE rn = 1 AND regexp_full_match(kd, '[0-9]{{8}}') AND try_strptime(kd, '%Y%m%d') IS NOT NULL
+), levels AS (
+{levels}
+), runs AS (
+  SELECT *, d - CAST(row_number() OVER (PARTITION BY country, state, measure, level ORDER BY d) AS INTEGER) AS grp
+  FROM levels WHERE level IN ('0.00', '1.00', '2.00', '3.00', '4.00')
+), spells AS (
+  SELECT measure, level, CAST(count(*) AS INTEGER) AS spell_days FROM runs GROUP BY country, state, measure, level, grp
+)
+SELECT measure, level, spell_days, count(*) AS spells FROM spells GROUP BY 1, 2, 3
+""".format(
+    order=", ".join(
+        f"{c} IS NOT NULL DESC, {c} DESC" for c in MEASURE_COLUMNS + ("country_code", "state_code")
+    ),
+    levels="\nUNION ALL\n".join(
+        f"  SELECT country, state, d, '{m}' AS measure, {m} AS level FROM dated" for m in MEASURES
+    ),
+)
+
+
 def notes_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent lower-cased letter runs in each measure's notes."""
     rows = policy_rows(spark, data_dir)
