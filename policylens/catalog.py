@@ -20,6 +20,7 @@ BATCH_QUERIES = {
         cohorts.cohort_distinct_days,
         cohorts.rows_per_country,
         cohorts.top_states_per_country,
+        cohorts.cohort_balance_by_month,
         steps.filter_country_rows,
         steps.filter_well_formed_rows,
         steps.filter_lockdown_rows,
