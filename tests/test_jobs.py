@@ -241,3 +241,23 @@ def test_quarantine_and_one_pass_cohort_folders(spark, tables_dir):
         assert len(text) == sum(1 for r in cohort_rows if r.cohort == cohort)
         assert all(",\t" in t for t in text)
         assert fs.is_complete(spark, f"{base}/{cohort}")
+
+
+def test_command_line_resume_and_incremental():
+    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    exports = exports_with_cases()
+
+    def run(*args):
+        return subprocess.run([sys.executable, "-m", "policylens", *args], env=env,
+                              capture_output=True, text=True, timeout=600)
+
+    base = new_folder() + "/run"
+    first = run("resume", exports, base)
+    assert first.returncode == 0, first.stderr[-2000:]
+    again = run("resume", exports, base)
+    assert again.returncode == 0 and again.stdout == first.stdout
+    inc = new_folder() + "/inc"
+    one = run("incremental", exports, inc)
+    two = run("incremental", exports, inc)
+    assert one.returncode == 0 and two.returncode == 0, one.stderr[-2000:]
+    assert one.stdout == two.stdout and one.stdout.splitlines()[0] == "Ohio\t2"
