@@ -61,6 +61,7 @@ BATCH_QUERIES = {
         records.stationary_level_distribution,
         records.notes_top_terms,
         records.level_spell_lengths,
+        records.export_revision_churn,
         quoted.top10_control_states_quoted,
         stored.read_cohort_states,
         stored.read_state_counts,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policylens.config import ship_package, work_folder
-from policylens.functions.fields import null_as_empty
+from policylens.functions.fields import null_as_empty, utc_date
 from policylens.operators.ranking import count_by_state, top_k_per_group, top_states
 from policylens.operators.revisions import current_dated_rows, upsert_current
 from policylens.schema import (
@@ -286,6 +286,45 @@ SELECT measure, level, spell_days, count(*) AS spells FROM spells GROUP BY 1, 2,
 )
 
 
+def export_revision_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export day: jurisdiction-days exported, and those whose levels were revised.
+
+    A jurisdiction-day (country, state, date_stamp; null read as '') is
+    revised by an export when its (school, workplace) closing pair differs
+    from the pair of the previous export holding that key (within one
+    export the greatest pair counts). Rows are reduced to one per key and
+    export before the per-key window, so a key exported many times costs its
+    number of exports, not its rows. Columns: export_date (UTC), keys,
+    revised_keys.
+    """
+    rows = policy_rows(spark, data_dir).select(
+        *[null_as_empty(c).alias(c) for c in ("country", "state", "date_stamp")],
+        "exported_at",
+        F.struct(null_as_empty("school_closing").alias("s"), null_as_empty("workplace_closing").alias("w")).alias("pair"),
+    )
+    per_export = rows.groupBy("country", "state", "date_stamp", "exported_at").agg(F.max("pair").alias("pair"))
+    by_key = Window.partitionBy("country", "state", "date_stamp").orderBy("exported_at")
+    marked = per_export.withColumn("previous", F.lag("pair").over(by_key))
+    revised = F.col("previous").isNotNull() & (F.col("previous") != F.col("pair"))
+    return marked.groupBy(utc_date("exported_at").alias("export_date")).agg(
+        F.count(F.lit(1)).alias("keys"), F.count(F.when(revised, 1)).alias("revised_keys")
+    )
+
+
+EXPORT_REVISION_CHURN_SQL = """
+WITH r AS (
+  SELECT coalesce(country, '') AS c, coalesce(state, '') AS s, coalesce(date_stamp, '') AS d, exported_at,
+         max((coalesce(school_closing, ''), coalesce(workplace_closing, ''))) AS pair
+  FROM policy_rows GROUP BY 1, 2, 3, 4
+), m AS (
+  SELECT *, lag(pair) OVER (PARTITION BY c, s, d ORDER BY exported_at) AS previous FROM r
+)
+SELECT CAST(timezone('UTC', exported_at) AS DATE) AS export_date, count(*) AS keys,
+       count(*) FILTER (WHERE previous IS NOT NULL AND previous <> pair) AS revised_keys
+FROM m GROUP BY 1
+"""
+
+
 def notes_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent lower-cased letter runs in each measure's notes."""
     rows = policy_rows(spark, data_dir)
