@@ -62,6 +62,7 @@ BATCH_QUERIES = {
         records.notes_top_terms,
         records.level_spell_lengths,
         records.export_revision_churn,
+        records.strict_measure_periods,
         quoted.top10_control_states_quoted,
         stored.read_cohort_states,
         stored.read_state_counts,

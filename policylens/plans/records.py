@@ -325,6 +325,52 @@ FROM m GROUP BY 1
 """
 
 
+# Levels counted as strict: closures required (3) or required with few exceptions (4).
+STRICT_LEVELS = ("3.00", "4.00")
+
+
+def strict_measure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per jurisdiction and measure: first and last day at a strict level, and how many days.
+
+    From the current row of each jurisdiction-day with a real date, a day is
+    strict for a measure when its level is '3.00' or '4.00'. Columns:
+    country, state, measure, first_strict_date, last_strict_date, strict_days.
+    """
+    cur = current_dated_rows(policy_rows(spark, data_dir))
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("level")) for m in MEASURES])
+    strict = cur.select("country", "state", "day", F.inline(pairs)).where(F.col("level").isin(*STRICT_LEVELS))
+    return strict.groupBy("country", "state", "measure").agg(
+        F.min("day").alias("first_strict_date"),
+        F.max("day").alias("last_strict_date"),
+        F.count(F.lit(1)).alias("strict_days"),
+    )
+
+
+STRICT_MEASURE_PERIODS_SQL = """
+WITH ranked AS (
+  SELECT *, coalesce(country, '') AS kc, coalesce(state, '') AS ks, coalesce(date_stamp, '') AS kd,
+         row_number() OVER (
+           PARTITION BY coalesce(country, ''), coalesce(state, ''), coalesce(date_stamp, '')
+           ORDER BY exported_at DESC, source_file DESC, {order}) AS rn
+  FROM policy_rows
+), dated AS (
+  SELECT kc AS country, ks AS state, CAST(try_strptime(kd, '%Y%m%d') AS DATE) AS d, *
+  FROM ranked WHERE rn = 1 AND regexp_full_match(kd, '[0-9]{{8}}') AND try_strptime(kd, '%Y%m%d') IS NOT NULL
+), levels AS (
+{levels}
+)
+SELECT country, state, measure, min(d) AS first_strict_date, max(d) AS last_strict_date, count(*) AS strict_days
+FROM levels WHERE level IN ('3.00', '4.00') GROUP BY 1, 2, 3
+""".format(
+    order=", ".join(
+        f"{c} IS NOT NULL DESC, {c} DESC" for c in MEASURE_COLUMNS + ("country_code", "state_code")
+    ),
+    levels="\nUNION ALL\n".join(
+        f"  SELECT country, state, d, '{m}' AS measure, {m} AS level FROM dated" for m in MEASURES
+    ),
+)
+
+
 def notes_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent lower-cased letter runs in each measure's notes."""
     rows = policy_rows(spark, data_dir)
