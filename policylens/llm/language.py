@@ -154,3 +154,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify(documents, fit(_training_rows(documents))).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score"
     )
+
+
+def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """The documents in a known language; texts without letters or far from every profile go."""
+    found = identify(documents, fit(_training_rows(documents)))
+    known = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("doc_id")
+    return documents.join(known, "doc_id", "left_semi").select(*documents.columns)
