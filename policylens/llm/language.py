@@ -158,6 +158,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents in a known language; texts without letters or far from every profile go."""
-    found = identify(documents, fit(_training_rows(documents)))
-    known = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("doc_id")
-    return documents.join(known, "doc_id", "left_semi").select(*documents.columns)
+    profiles = fit(_training_rows(documents))
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [profiles.predict(text) for text in batch["text"]]
+            yield batch[np.array([lang != UNKNOWN and score >= LEAST_SCORE for lang, score in found], bool)]
+
+    return documents.mapInPandas(keep, documents.schema)
