@@ -16,9 +16,11 @@ the run before any later stage starts.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from policylens.config import build_session
+from policylens.schema import DEFAULT_COUNTRY
 
 # Streaming jobs by command-line name (functions of policylens.streaming.jobs).
 STREAM_JOBS = {
@@ -33,7 +35,7 @@ STREAM_JOBS = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="policylens")
-    parser.add_argument("--country", default="United States")
+    parser.add_argument("--country", default=DEFAULT_COUNTRY)
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("staged-run", "resume", "incremental"):
         p = sub.add_parser(name)
@@ -96,14 +98,25 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _country_option(query, args) -> dict[str, str]:
+    """``--country`` for queries that take one; for others it must not be given."""
+    if "country" in inspect.signature(query).parameters:
+        return {"country": args.country}
+    if args.country != DEFAULT_COUNTRY:
+        raise ValueError(f"{args.name} covers all countries; leave out --country")
+    return {}
+
+
 def _run_query(spark, args):
     from policylens.catalog import BATCH_QUERIES, STORING_QUERIES
 
     if args.name in STORING_QUERIES:
-        return STORING_QUERIES[args.name](spark, args.tables, args.output)
+        query = STORING_QUERIES[args.name]
+        return query(spark, args.tables, args.output, **_country_option(query, args))
     if args.name not in BATCH_QUERIES:
         raise KeyError(f"unknown query {args.name}; known: {', '.join(sorted(BATCH_QUERIES) + sorted(STORING_QUERIES))}")
-    df = BATCH_QUERIES[args.name](spark, args.tables)
+    query = BATCH_QUERIES[args.name]
+    df = query(spark, args.tables, **_country_option(query, args))
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
         return None
@@ -115,7 +128,7 @@ def _run_stream(spark, args) -> None:
     from policylens.streaming.sources import run_until_caught_up
 
     start = getattr(streams, STREAM_JOBS[args.job])
-    started = start(spark, args.exports, args.output, args.checkpoint, trigger_once=not args.continuous)
+    started = start(spark, args.exports, args.output, args.checkpoint, country=args.country, trigger_once=not args.continuous)
     for query in started if isinstance(started, list) else [started]:
         run_until_caught_up(query)
 
