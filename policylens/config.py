@@ -1,9 +1,9 @@
 """Session settings and shared working folders.
 
 Jobs that must write intermediate results use a folder under the cluster's
-shared checkpoint directory (``spark.checkpoint.dir``). Only when the session
-has none, as in local tests, is a local temporary folder set as the
-checkpoint directory.
+shared checkpoint directory (``spark.checkpoint.dir``). Only a local session may
+have none and gets a temporary folder; on a cluster that is an error, since
+executors don't see each other's disks.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        # No shared folder is configured (a local session): use a fresh local one.
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="policylens-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -204,6 +204,7 @@ def cesaro_limit_shares(levels: list[str], matrix: np.ndarray) -> np.ndarray:
     lazy = (matrix + np.eye(n)) / 2.0
     for _ in range(64):
         lazy = lazy @ lazy
+        lazy /= lazy.sum(axis=1, keepdims=True)  # else rounding errors grow with each squaring
     shares = np.full(n, 1.0 / n) @ lazy
     return shares / shares.sum()
 

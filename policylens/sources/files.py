@@ -16,14 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from policylens.config import ship_package
+from policylens.config import ship_package, work_folder
 from policylens.functions.fields import is_visible_file
 
 BOM = "﻿"
 _BOM_BYTES = BOM.encode("utf-8")
 
-# Most files whose first-line ids are broadcast to the line scan (16 bytes each).
-MAX_BROADCAST_FILES = 2_000_000
 
 
 def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -79,9 +77,10 @@ def read_lines(spark: SparkSession, path: str, keep_bom: bool = True) -> DataFra
         .agg(F.min("rid").alias("rid"))
     )
     bom_firsts = firsts.mapInPandas(_bom_probe, "rid long").withColumn("has_bom", F.lit(True))
-    n_files = len(raw.inputFiles())
-    if n_files <= MAX_BROADCAST_FILES:
-        bom_firsts = F.broadcast(bom_firsts)
+    # Stored, so that Spark knows the size when it chooses the join.
+    marked = work_folder(spark, "marked-files")
+    bom_firsts.write.parquet(marked)
+    bom_firsts = spark.read.parquet(marked)
     joined = numbered.join(bom_firsts, "rid", "left")
     return joined.select(
         F.when(F.col("has_bom"), F.concat(F.lit(BOM), F.col("line")))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+
 from policylens.operators.records import policy_records
+from policylens.plans import records
 
 
 def read_records(text: str) -> list[list[str]]:
@@ -161,3 +164,18 @@ def test_records_of_real_exports_match_reader(spark, tables_dir):
             expected[tuple([name] + [v if v != "" else None for v in values])] += 1
     got = Counter(tuple(r) for r in policy_records(export_lines(spark, tables_dir)).collect())
     assert got == expected
+
+
+def test_long_run_shares_of_random_chains():
+    rng = np.random.default_rng(6)
+    for trial in range(1000):
+        chain = rng.random((5, 5)) * (rng.random((5, 5)) < 0.5) + np.eye(5)[rng.permutation(5)] * 0.1
+        if trial % 10 == 0:
+            chain = np.eye(5)[rng.permutation(5)]  # periodic
+        if trial % 10 == 1:
+            chain[2] = np.eye(5)[2]  # absorbing
+        chain /= chain.sum(axis=1, keepdims=True)
+        # The running average is the resolvent's limit as the discount goes to 1.
+        discount = 1 - 1e-9
+        expected = np.full(5, 0.2) @ np.linalg.inv(np.eye(5) - discount * chain) * (1 - discount)
+        assert np.allclose(records.cesaro_limit_shares(list("abcde"), chain), expected, atol=1e-5)
