@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators: filters, projection, counts, ranking, runs, revisions, sketches."""
+"""DataFrame-to-DataFrame operators: filters, projection, counts, ranking, runs, revisions."""

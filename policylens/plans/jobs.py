@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylens import fs
+from policylens.config import work_folder
 from policylens.functions.text import cohort_line
 from policylens.operators.policy import (
     filter_cohort,
@@ -112,9 +113,11 @@ def counts_to_ranking(counts_text: DataFrame, k: int = 10) -> DataFrame:
 
 def _read_ranking(spark: SparkSession, path: str) -> DataFrame:
     lines = read_lines(spark, path, keep_bom=False)
-    parts = F.split(F.col("line"), "\t", 2)
+    # A state may hold a tab; the count never does.
+    entries = F.substring_index("line", "\t", -1)
     return lines.select(
-        F.get(parts, 0).alias("state"), F.get(parts, 1).cast("bigint").alias("entries")
+        F.expr("substring(line, 1, length(line) - length(substring_index(line, '\t', -1)) - 1)").alias("state"),
+        entries.cast("bigint").alias("entries"),
     )
 
 
@@ -212,7 +215,7 @@ def both_cohorts(
     """Store the lockdown and control cohorts of ``lines`` with one read.
 
     One Spark write partitions the cohort text by cohort; each partition
-    folder is then moved to its own target. Returns the cohort rows
+    folder is then moved to its own target. Returns the stored cohort rows
     (cohort plus the cohort columns).
     """
     _require_absent(spark, lockdown_dir, control_dir)
@@ -221,7 +224,9 @@ def both_cohorts(
         "cohort",
         F.when(is_cohort("lockdown"), F.lit("lockdown")).when(is_cohort("control"), F.lit("control")),
     ).where(F.col("cohort").isNotNull())
-    rows = project_cohort(tagged, keep=("cohort",))
+    once = work_folder(spark, "both-cohorts")
+    project_cohort(tagged, keep=("cohort",)).write.parquet(once)
+    rows = spark.read.parquet(once)
     attempt = _attempt_folder(lockdown_dir, "both-cohorts")
     rows.select(cohort_line().alias("value"), "cohort").write.partitionBy("cohort").text(attempt)
     if not fs.is_complete(spark, attempt):

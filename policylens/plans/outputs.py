@@ -58,11 +58,11 @@ def write_cohort_table(cohorts: DataFrame, path: str) -> None:
     """Store cohort rows as Parquet partitioned by cohort and state.
 
     Rerunning replaces only the partitions the new rows fall in (dynamic
-    partition overwrite); rows are grouped per partition before writing so
-    each task writes few files.
+    partition overwrite). Rows are grouped per partition before writing, so each
+    task writes few files, and Spark splits a heavy partition over several tasks.
     """
     (
-        cohorts.repartition("cohort", "state")
+        cohorts.hint("rebalance", F.col("cohort"), F.col("state"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("cohort", "state")

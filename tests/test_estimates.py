@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from policylens.operators.policy import filter_cohort
 from policylens.operators.ranking import count_by_state
-from policylens.operators.sketches import frequent_items, heavy_hitters
 from policylens.plans import audits, estimates, records, timeline
 from policylens.plans.common import country_lines, lines_of
+from policylens.plans.estimates import heavy_hitters
 
 
 def test_heavy_hitters_on_skewed_keys(spark):
@@ -23,14 +23,6 @@ def test_heavy_hitters_on_skewed_keys(spark):
     assert abs(got["warm"] - 600) <= 0.005 * n
 
 
-def test_frequent_items_undercount_within_bound(spark):
-    rows = [(f"k{i % 50}",) for i in range(5000)] + [("big",)] * 2000
-    df = spark.createDataFrame(rows, "key string").repartition(5)
-    items = {r.key: (r.est, r.bound) for r in frequent_items(df, "key", 19).collect()}
-    est, bound = items["big"]
-    assert 2000 - bound <= est <= 2000
-
-
 def test_approx_top_control_states(spark, tables_dir):
     exact = count_by_state(filter_cohort(country_lines(spark, tables_dir), "control")).collect()
     n = sum(r.entries for r in exact)
@@ -52,6 +44,16 @@ def test_sampled_state_counts_is_repeatable(spark, tables_dir):
     assert all(r.est_entries % 100 == 0 for r in a)
 
 
+def test_sample_does_not_depend_on_how_the_input_is_split(spark, tables_dir):
+    whole = sorted(estimates.sampled_state_counts(spark, tables_dir).collect())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert sorted(estimates.sampled_state_counts(spark, tables_dir).collect()) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_sampling_rate_is_about_one_percent(spark, tables_dir):
     lines = lines_of(spark, tables_dir)
     total = lines.count()
