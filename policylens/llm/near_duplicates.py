@@ -29,13 +29,13 @@ SIMILARITY = 0.8
 BANDS = 15
 BAND_SAMPLES = 4
 # Pairs at the threshold agree in 48 of 60 samples, give or take 3.
-LEAST_AGREEING = 33
+LEAST_AGREEING = 38
 # Shingles in more than this share of texts weigh less, down to the least weight for
 # those in every text. Within a large group of near copies, edits stay comparable.
 COMMON_SHARE = 0.02
 LEAST_WEIGHT = 0.75
 # Hubs of a bucket in the second and every later round; the first has one.
-LATER_HUBS = 6
+LATER_HUBS = 2
 _TABLE = 1 << 16
 
 
