@@ -7,13 +7,15 @@ bring similar texts into common buckets, where each text is compared with hubs,
 the exact weighted similarity decides. Links make classes.
 
 Equal texts are one text throughout, so thousands of copies cost no more than one.
-A bucket of any size gives each member a few partners a round, never all pairs;
-rounds with other hubs go on until they find no new link.
+A bucket of any size gives each member a few partners a round, never all pairs. The
+first round looks at a few bands only, which makes one class of most large groups, so
+later rounds compare what is still apart. They go on until one finds no new link.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +36,7 @@ LEAST_AGREEING = 38
 # those in every text. Within a large group of near copies, edits stay comparable.
 COMMON_SHARE = 0.02
 LEAST_WEIGHT = 0.75
+FIRST_BANDS = 3
 # Hubs of a bucket in the second and every later round; the first has one.
 LATER_HUBS = 2
 _TABLE = 1 << 16
@@ -91,7 +94,10 @@ def shingle_weights(documents: DataFrame) -> np.ndarray:
 
 
 def signatures(documents: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id``, ``digest`` of the words and ``samples``; texts without words are left out."""
+    """``doc_id``, ``digest`` of the words, ``samples`` and ``marks``; texts without words are left out.
+
+    The marks are one byte of each sample, enough to tell how many samples agree.
+    """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -102,18 +108,25 @@ def signatures(documents: DataFrame, weights: np.ndarray) -> DataFrame:
                     elements = shingle_elements(words)
                     samples = weighted_samples(elements, weights[weight_slots(elements)])
                     digest = hashlib.blake2b(words.tobytes(), digest_size=16).digest()
-                    rows.append((doc_id, digest, (samples >> np.uint64(32)).astype("<u4").tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "digest", "samples"])
+                    marks = samples.astype(np.uint8).tobytes()
+                    rows.append((doc_id, digest, (samples >> np.uint64(32)).astype("<u4").tobytes(), marks))
+            yield pd.DataFrame(rows, columns=["doc_id", "digest", "samples", "marks"])
 
-    return documents.select("doc_id", "text").mapInPandas(sign, "doc_id long, digest binary, samples binary")
+    return documents.select("doc_id", "text").mapInPandas(sign, "doc_id long, digest binary, samples binary, marks binary")
 
 
 def _vectors(texts: DataFrame) -> DataFrame:
-    """``id`` and shingle ``elements`` of each text."""
+    """``id`` and shingle ``elements`` of each text.
+
+    32 bits of an element are kept: two texts of 10,000 shingles share one by chance
+    in one case of forty.
+    """
 
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            elements = [shingle_elements(word_numbers(text)).tobytes() for text in batch["text"]]
+            elements = [
+                np.unique(shingle_elements(word_numbers(text)).astype(np.uint32)).tobytes() for text in batch["text"]
+            ]
             yield pd.DataFrame({"id": batch["id"], "elements": elements})
 
     return texts.select("id", "text").mapInPandas(make, "id long, elements binary")
@@ -132,12 +145,14 @@ def _similar(pairs: DataFrame, vectors: DataFrame, weights: np.ndarray) -> DataF
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             kept = [
-                similarity(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), weights) >= SIMILARITY
+                similarity(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), weights) >= SIMILARITY
                 for a, b in zip(batch["elements"], batch["hub_elements"])
             ]
             yield batch.loc[np.array(kept, bool), ["id", "hub"]]
 
-    hubs = vectors.select(F.col("id").alias("hub"), F.col("elements").alias("hub_elements"))
+    # Few pairs are left in later rounds; only the texts in them need to move.
+    hubs = vectors.join(pairs.select(F.col("hub").alias("id")).distinct(), "id", "left_semi")
+    hubs = hubs.select(F.col("id").alias("hub"), F.col("elements").alias("hub_elements"))
     return pairs.join(vectors, "id").join(hubs, "hub").mapInPandas(verify, "id long, hub long")
 
 
@@ -148,11 +163,12 @@ def _bucket_keys(samples: str) -> Column:
     )
 
 
-def _agreeing(left: str, right: str) -> Column:
-    """In how many samples two signatures agree."""
-    places = F.sequence(F.lit(0), F.lit(BANDS * BAND_SAMPLES - 1))
-    same = F.filter(places, lambda i: F.substring(left, 1 + i * 4, 4) == F.substring(right, 1 + i * 4, 4))
-    return F.size(same)
+def _promising(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """Pairs that agree in as many samples as similar texts do."""
+    places = F.sequence(F.lit(1), F.lit(BANDS * BAND_SAMPLES))
+    same = F.filter(places, lambda i: F.substring("marks", i, 1) == F.substring("hub_marks", i, 1))
+    of_hub = marks.select(F.col("id").alias("hub"), F.col("marks").alias("hub_marks"))
+    return pairs.join(marks, "id").join(of_hub, "hub").filter(F.size(same) >= LEAST_AGREEING).select("id", "hub")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -189,39 +205,39 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text").filter(F.col("text").isNotNull())
     weights = shingle_weights(texts)
     signed = stored(signatures(texts, weights), "signatures")
-    distinct = signed.groupBy("digest").agg(F.min(F.struct("doc_id", "samples")).alias("first"))
+    distinct = signed.groupBy("digest").agg(F.min(F.struct("doc_id", "samples", "marks")).alias("first"))
     firsts = stored(distinct.select("digest", "first.*"), "distinct-texts").withColumnRenamed("doc_id", "id")
 
-    entries = firsts.select("id", "samples", F.explode(_bucket_keys("samples")).alias("key"))
+    entries = firsts.select("id", F.posexplode(_bucket_keys("samples")).alias("band", "key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     entries = stored(entries.join(shared, "key"), "buckets")
     needed = entries.select("id").distinct()
+    marks = stored(firsts.select("id", "marks").join(needed, "id"), "marks")
     vectors = stored(_vectors(texts.withColumnRenamed("doc_id", "id").join(needed, "id")), "shingles")
 
     classes = stored(needed.select("id", F.col("id").alias("class")), "classes")
     links = tried = None
-    hubs_before = 0
-    while True:
-        # A bucket's hubs are its members with the smallest numbers under a seed, other ones each round.
-        seeds = range(hubs_before, hubs_before + (LATER_HUBS if hubs_before else 1))
-        hubs_before = seeds.stop
-        members = entries.join(classes, "id")
-        mixed_keys = members.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b"))
-        members = members.join(mixed_keys.filter("a <> b").select("key"), "key")
-        numbers = members.withColumn("seed", F.explode(F.array(*map(F.lit, seeds))))
-        hub = F.min(F.struct(F.xxhash64("id", "key", "seed"), "id", "class", "samples"))
-        hubs = numbers.groupBy("key", "seed").agg(hub.alias("hub")).select(
-            "key", F.col("hub.id").alias("hub"), F.col("hub.class").alias("hub_class"), F.col("hub.samples").alias("hub_samples")
+    for turn in itertools.count():
+        # A bucket's hubs are its members with the smallest numbers under a seed, other ones each turn.
+        seeds = range(turn * LATER_HUBS, (turn + 1) * LATER_HUBS) if turn else [-1]
+        members = (entries if turn else entries.filter(F.col("band") < FIRST_BANDS)).join(classes, "id")
+        hubs = members.groupBy("key").agg(
+            F.min("class").alias("least"),
+            F.max("class").alias("most"),
+            F.array(*[F.min(F.struct(F.xxhash64("id", "key", F.lit(seed)), "id", "class")) for seed in seeds]).alias("hubs"),
         )
+        hubs = hubs.filter("least <> most").select("key", F.explode("hubs").alias("hub"))
+        hubs = hubs.select("key", F.col("hub.id").alias("hub"), F.col("hub.class").alias("hub_class"))
         pairs = (
             members.join(hubs, "key")
-            .filter((F.col("class") != F.col("hub_class")) & (_agreeing("samples", "hub_samples") >= LEAST_AGREEING))
+            .filter("class <> hub_class")
             .select(F.least("id", "hub").alias("id"), F.greatest("id", "hub").alias("hub"))
             .distinct()
         )
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["id", "hub"], "left_anti"), "pairs")
+        pairs = pairs if tried is None else pairs.join(tried, ["id", "hub"], "left_anti")
+        pairs = stored(_promising(pairs, marks), "pairs")
         found = stored(_similar(pairs, vectors, weights), "links")
-        if found.isEmpty():
+        if turn and found.isEmpty():
             break
         tried = pairs if tried is None else tried.union(pairs)
         links = found if links is None else links.union(found)
