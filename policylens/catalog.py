@@ -5,7 +5,7 @@ Every entry is a function of (spark, tables_folder) returning a DataFrame.
 
 from __future__ import annotations
 
-from policylens.plans import audits, cohorts, estimates, models, outputs, quoted, records, steps, stored, timeline
+from policylens.plans import audits, cohorts, estimates, growth, history, models, outputs, quoted, records, steps, stored, timeline
 
 BATCH_QUERIES = {
     fn.__name__: fn
@@ -60,6 +60,9 @@ BATCH_QUERIES = {
         records.level_transition_rates,
         records.stationary_level_distribution,
         records.notes_top_terms,
+        records.notes_term_trends,
+        history.daily_policy_panel,
+        growth.cohort_case_growth,
         records.level_spell_lengths,
         records.export_revision_churn,
         records.strict_measure_periods,
@@ -82,6 +85,7 @@ STORING_QUERIES = {
         outputs.line_quarantine,
         quoted.quoted_csv_policy_table,
         records.latest_policy_upsert,
+        history.policy_version_history,
         models.stay_home_level_model,
         models.notes_level_model,
     )

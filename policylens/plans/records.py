@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policylens.config import ship_package, work_folder
-from policylens.functions.fields import null_as_empty, utc_date
+from policylens.functions.fields import null_as_empty, utc_date, valid_date
 from policylens.operators.ranking import count_by_state, top_k_per_group, top_states
 from policylens.operators.revisions import current_dated_rows, upsert_current
 from policylens.schema import (
@@ -372,17 +372,21 @@ FROM levels WHERE level IN ('3.00', '4.00') GROUP BY 1, 2, 3
 )
 
 
-def notes_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent lower-cased letter runs in each measure's notes."""
-    rows = policy_rows(spark, data_dir)
+def _note_terms(rows: DataFrame, *keep: str) -> DataFrame:
+    """``measure`` and ``term`` of every lower-cased letter run in the notes, beside the columns in ``keep``."""
     notes = F.array(
         *[F.struct(F.lit(m).alias("measure"), F.col(f"{m}_notes").alias("notes")) for m in MEASURES]
     )
-    terms = (
-        rows.select(F.inline(notes))
+    return (
+        rows.select(*keep, F.inline(notes))
         .where(F.col("notes").isNotNull())
-        .select("measure", F.explode(F.regexp_extract_all(F.lower("notes"), F.lit(r"\p{L}+"), 0)).alias("term"))
+        .select(*keep, "measure", F.explode(F.regexp_extract_all(F.lower("notes"), F.lit(r"\p{L}+"), 0)).alias("term"))
     )
+
+
+def notes_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent lower-cased letter runs in each measure's notes."""
+    terms = _note_terms(policy_rows(spark, data_dir))
     counts = terms.groupBy("measure", "term").agg(F.count(F.lit(1)).alias("occurrences"))
     top = top_k_per_group(counts, ("measure",), [F.col("occurrences").desc(), F.col("term").asc()], k)
     return top.select("measure", "position", "term", "occurrences")
@@ -400,3 +404,28 @@ SELECT measure, CAST(position AS INTEGER) AS position, term, occurrences FROM (
   SELECT *, row_number() OVER (PARTITION BY measure ORDER BY occurrences DESC, term) AS position FROM c
 ) WHERE position <= 20
 """
+
+
+def notes_term_trends(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent note terms of each month and measure, over rows with a real date."""
+    rows = policy_rows(spark, data_dir).where(valid_date("date_stamp").isNotNull())
+    terms = _note_terms(rows.withColumn("month", F.substring("date_stamp", 1, 6)), "month")
+    counts = terms.groupBy("month", "measure", "term").agg(F.count(F.lit(1)).alias("occurrences"))
+    top = top_k_per_group(counts, ("month", "measure"), [F.col("occurrences").desc(), F.col("term").asc()], k)
+    return top.select("month", "measure", "position", "term", "occurrences")
+
+
+NOTES_TERM_TRENDS_SQL = """
+WITH n AS (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT date_stamp, '{m}' AS measure, {m}_notes AS notes FROM policy_rows WHERE {m}_notes IS NOT NULL"
+    for m in MEASURES
+) + r"""
+), t AS (
+  SELECT date_stamp[1:6] AS month, measure, unnest(regexp_extract_all(lower(notes), '\p{L}+')) AS term FROM n
+  WHERE regexp_full_match(date_stamp, '[0-9]{8}') AND try_strptime(date_stamp, '%Y%m%d') IS NOT NULL
+), c AS (SELECT month, measure, term, count(*) AS occurrences FROM t GROUP BY 1, 2, 3)
+SELECT month, measure, CAST(position AS INTEGER) AS position, term, occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY month, measure ORDER BY occurrences DESC, term) AS position FROM c
+) WHERE position <= 20
+"""
