@@ -53,18 +53,3 @@ def cohort_line_full_state(line: Column | str) -> Column:
     line = F.col(line) if isinstance(line, str) else line
     key = F.substring_index(line, "," + TAB, 1)
     return F.regexp_extract(key, r"^(.*):", 1)
-
-
-def counts_line_full_state(line: Column | str) -> Column:
-    """State of a counts line written by this library (the text before the last ':<TAB>')."""
-    line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract(line, r"^(.*):\t", 1)
-
-
-def counts_line_entries(line: Column | str) -> Column:
-    """Count of a counts line written by this library; a line without one raises."""
-    line = F.col(line) if isinstance(line, str) else line
-    text = F.regexp_extract(line, r":\t[ ]*(-?[0-9]+)$", 1)
-    return F.when(text == "", F.raise_error(F.concat(F.lit("bad count line: "), line))).otherwise(
-        text.cast("bigint")
-    )

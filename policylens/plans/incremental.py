@@ -13,8 +13,8 @@ Layout under the base folder:
 A run stages all its outputs, then writes one commit marker; only after the
 marker do the staged folders move into place. A run that fails before the
 marker changes nothing visible; one that stops after it is completed by the
-next run. Counts are the previous counts plus the counts of the new control
-lines, so a run reads only the new exports and the small counts file.
+next run. Counts come from the whole stored control cohort, so they are right
+even if an earlier counts file is gone; of the exports, a run reads only new ones.
 """
 
 from __future__ import annotations
@@ -28,12 +28,7 @@ from pyspark.sql import functions as F
 
 from policylens import fs
 from policylens.functions.fields import is_visible_file
-from policylens.functions.text import (
-    cohort_line,
-    cohort_line_full_state,
-    counts_line_entries,
-    counts_line_full_state,
-)
+from policylens.functions.text import cohort_line, cohort_line_full_state
 from policylens.operators.ranking import count_by_state, top_states
 from policylens.plans.jobs import _read_ranking, cohort_extract
 from policylens.schema import DEFAULT_COUNTRY
@@ -149,16 +144,12 @@ def incremental_run(spark: SparkSession, exports: str, base: str, country: str =
             fs.write_text(spark, f"{part}/{fs.SUCCESS_MARKER}", "")
 
     # States stay whole here, ':' included: the stored text is read back by its last ':'.
-    stored = read_lines(spark, f"{stage}/cohorts/cohort=control", keep_bom=False)
-    added = count_by_state(stored.select(cohort_line_full_state("line").alias("state")))
-    if fs.exists(spark, p["counts"]):
-        previous = read_lines(spark, p["counts"], keep_bom=False).select(
-            counts_line_full_state("line").alias("state"), counts_line_entries("line").alias("entries")
-        )
-        added = added.unionByName(previous)
-    merged = added.groupBy("state").agg(F.sum("entries").cast("bigint").alias("entries"))
-    write_counts(merged, f"{stage}/counts")
-    write_ranking(top_states(merged, k), f"{stage}/ranking")
+    control = read_lines(spark, f"{stage}/cohorts/cohort=control", keep_bom=False)
+    if fs.exists(spark, p["control"]):
+        control = control.unionByName(read_lines(spark, p["control"], keep_bom=False))
+    counts = count_by_state(control.select(cohort_line_full_state("line").alias("state")))
+    write_counts(counts, f"{stage}/counts")
+    write_ranking(top_states(counts, k), f"{stage}/ranking")
     manifest.write.parquet(f"{stage}/manifest")
     fs.write_text(spark, f"{stage}/{COMMITTED}", run)
     _apply(spark, base, run)

@@ -147,20 +147,31 @@ def test_incremental_runs(spark):
     assert len(lines_of(spark, base + "/lockdown")) == 1
 
 
-def test_incremental_run_that_fails_changes_nothing(spark):
+def test_incremental_run_that_fails_changes_nothing(spark, monkeypatch):
     exports, base = new_folder(), new_folder() + "/inc"
     write_export(exports, "exports/2020-04-02/responses.csv", ["h", CASES["A2"]])
     incremental.incremental_run(spark, exports, base).collect()
-    counts_before = lines_of(spark, base + "/counts")
     write_export(exports, "exports/2020-04-03/responses.csv", ["h", CASES["A2"]])
-    # The counts file is made unreadable, so the next run fails before its commit.
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    for step in ("write_counts", "write_ranking"):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(incremental, step, fail)
+            incremental.incremental_run(spark, exports, base)
+        assert len(lines_of(spark, base + "/control")) == 1
+        assert lines_of(spark, base + "/counts") == ["Ohio:\t1"]
+    assert [tuple(r) for r in incremental.incremental_run(spark, exports, base).collect()] == [("Ohio", 2)]
+
+
+def test_incremental_run_counts_the_stored_cohort_without_an_earlier_counts_file(spark):
+    exports, base = new_folder(), new_folder() + "/inc"
+    write_export(exports, "exports/2020-04-02/responses.csv", ["h", CASES["A2"]])
+    incremental.incremental_run(spark, exports, base).collect()
     fs.rename(spark, base + "/counts", base + "/_history/moved-by-test")
-    fs.write_text(spark, base + "/counts/part-00000", "Ohio:\tnot a number\n")
-    fs.write_text(spark, base + "/counts/_SUCCESS", "")
-    with pytest.raises(Exception):
-        incremental.incremental_run(spark, exports, base).collect()
-    assert len(lines_of(spark, base + "/control")) == 1
-    assert counts_before == ["Ohio:\t1"]
+    write_export(exports, "exports/2020-04-03/responses.csv", ["h", CASES["A2"]])
+    assert [tuple(r) for r in incremental.incremental_run(spark, exports, base).collect()] == [("Ohio", 2)]
 
 
 def test_partitioned_export_rerun_replaces_only_its_partitions(spark, tables_dir):
