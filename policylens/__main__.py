@@ -36,6 +36,7 @@ STREAM_JOBS = {
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="policylens")
     parser.add_argument("--country", default=DEFAULT_COUNTRY)
+    parser.add_argument("-k", type=int, help="length of a ranking, where the command or query makes one")
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("staged-run", "resume", "incremental"):
         p = sub.add_parser(name)
@@ -66,14 +67,15 @@ def main(argv: list[str] | None = None) -> int:
 
     from policylens.plans import incremental, jobs
 
+    size = {} if args.k is None else {"k": args.k}
     spark = build_session("policylens-" + args.command)
     try:
         if args.command == "staged-run":
-            result = jobs.staged_run(spark, args.exports, args.base, args.country)
+            result = jobs.staged_run(spark, args.exports, args.base, args.country, **size)
         elif args.command == "resume":
-            result = jobs.resume_staged_run(spark, args.exports, args.base, args.country)
+            result = jobs.resume_staged_run(spark, args.exports, args.base, args.country, **size)
         elif args.command == "incremental":
-            result = incremental.incremental_run(spark, args.exports, args.base, args.country)
+            result = incremental.incremental_run(spark, args.exports, args.base, args.country, **size)
         elif args.command == "country":
             jobs.extract_country(spark, args.exports, args.output, args.country)
             result = None
@@ -86,7 +88,7 @@ def main(argv: list[str] | None = None) -> int:
             jobs.extract_cohort(spark, args.country_folder, args.output, args.cohort)
             result = None
         else:
-            result = jobs.rank_cohort(spark, args.cohort_folder, args.counts_folder, args.ranking_folder)
+            result = jobs.rank_cohort(spark, args.cohort_folder, args.counts_folder, args.ranking_folder, **size)
         if result is not None:
             for row in result.collect():
                 print("\t".join("" if v is None else str(v) for v in row))
@@ -98,13 +100,15 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
-def _country_option(query, args) -> dict[str, str]:
-    """``--country`` for queries that take one; for others it must not be given."""
-    if "country" in inspect.signature(query).parameters:
-        return {"country": args.country}
-    if args.country != DEFAULT_COUNTRY:
-        raise ValueError(f"{args.name} covers all countries; leave out --country")
-    return {}
+def _options(query, args) -> dict[str, str | int]:
+    """``--country`` and ``-k`` for queries that take them; for others they must not be given."""
+    given = {"country": args.country} if args.country != DEFAULT_COUNTRY else {}
+    if args.k is not None:
+        given["k"] = args.k
+    for name in given:
+        if name not in inspect.signature(query).parameters:
+            raise ValueError(f"{args.name} takes no {name}")
+    return given
 
 
 def _run_query(spark, args):
@@ -112,11 +116,11 @@ def _run_query(spark, args):
 
     if args.name in STORING_QUERIES:
         query = STORING_QUERIES[args.name]
-        return query(spark, args.tables, args.output, **_country_option(query, args))
+        return query(spark, args.tables, args.output, **_options(query, args))
     if args.name not in BATCH_QUERIES:
         raise KeyError(f"unknown query {args.name}; known: {', '.join(sorted(BATCH_QUERIES) + sorted(STORING_QUERIES))}")
     query = BATCH_QUERIES[args.name]
-    df = query(spark, args.tables, **_country_option(query, args))
+    df = query(spark, args.tables, **_options(query, args))
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
         return None

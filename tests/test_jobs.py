@@ -207,10 +207,10 @@ def test_read_lines_keeps_byte_order_mark_and_skips_hidden_files(spark):
 
 def test_command_line_query_and_stream(tables_dir):
     env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    shown = subprocess.run([sys.executable, "-m", "policylens", "query", "top10_lockdown_states", tables_dir],
+    shown = subprocess.run([sys.executable, "-m", "policylens", "-k", "3", "query", "top10_lockdown_states", tables_dir],
                            env=env, capture_output=True, text=True, timeout=600)
     assert shown.returncode == 0, shown.stderr[-2000:]
-    assert len(shown.stdout.splitlines()) <= 10 and "\t" in shown.stdout
+    assert len(shown.stdout.splitlines()) == 3 and "\t" in shown.stdout
     unknown = subprocess.run([sys.executable, "-m", "policylens", "query", "no_such_query", tables_dir],
                              env=env, capture_output=True, text=True, timeout=600)
     assert unknown.returncode != 0
