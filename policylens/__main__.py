@@ -101,13 +101,13 @@ def main(argv: list[str] | None = None) -> int:
 
 
 def _options(query, args) -> dict[str, str | int]:
-    """``--country`` and ``-k`` for queries that take them; for others they must not be given."""
+    """``--country`` and ``-k`` for queries and streams that take them; for others they must not be given."""
     given = {"country": args.country} if args.country != DEFAULT_COUNTRY else {}
     if args.k is not None:
         given["k"] = args.k
     for name in given:
         if name not in inspect.signature(query).parameters:
-            raise ValueError(f"{args.name} takes no {name}")
+            raise ValueError(f"{query.__name__} takes no {name}")
     return given
 
 
@@ -132,7 +132,7 @@ def _run_stream(spark, args) -> None:
     from policylens.streaming.sources import run_until_caught_up
 
     start = getattr(streams, STREAM_JOBS[args.job])
-    started = start(spark, args.exports, args.output, args.checkpoint, country=args.country, trigger_once=not args.continuous)
+    started = start(spark, args.exports, args.output, args.checkpoint, trigger_once=not args.continuous, **_options(start, args))
     for query in started if isinstance(started, list) else [started]:
         run_until_caught_up(query)
 
