@@ -3,8 +3,10 @@
 Texts are sets of five-word shingles, weighted by how rare a shingle is in the
 corpus. Improved consistent weighted sampling draws the same sample from two texts
 with a probability equal to their weighted Jaccard similarity. Bands of samples
-bring similar texts into common buckets, where each text is compared with hubs, and
-the exact weighted similarity decides. Links make classes.
+bring similar texts into common buckets, in an order that puts the most similar next
+to each other. Two rounds compare neighbours, and the exact weighted similarity decides. Links make
+classes. What is still apart then meets the texts with the most links of its buckets,
+which are the middle of a group of near copies.
 
 Equal texts are one text throughout, so thousands of copies cost no more than one.
 A bucket of any size gives each member a few partners a round, never all pairs. The
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policylens.config import ship_package
@@ -37,8 +39,10 @@ LEAST_AGREEING = 38
 COMMON_SHARE = 0.02
 LEAST_WEIGHT = 0.75
 FIRST_BANDS = 3
-# Hubs of a bucket in the second and every later round; the first has one.
-LATER_HUBS = 2
+# Neighbours that each text is compared with in the first and in the second round.
+NEIGHBOURS = (1, 2)
+# Most linked texts of a bucket that each later round compares the others with.
+HUBS = 8
 _TABLE = 1 << 16
 
 
@@ -140,47 +144,102 @@ def similarity(left: np.ndarray, right: np.ndarray, weights: np.ndarray) -> floa
 
 
 def _similar(pairs: DataFrame, vectors: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Pairs (``id``, ``hub``) whose exact similarity reaches the threshold."""
+    """Pairs (``id``, ``other``) whose exact similarity reaches the threshold."""
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             kept = [
                 similarity(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), weights) >= SIMILARITY
-                for a, b in zip(batch["elements"], batch["hub_elements"])
+                for a, b in zip(batch["elements"], batch["other_elements"])
             ]
-            yield batch.loc[np.array(kept, bool), ["id", "hub"]]
+            yield batch.loc[np.array(kept, bool), ["id", "other"]]
 
     # Few pairs are left in later rounds; only the texts in them need to move.
-    hubs = vectors.join(pairs.select(F.col("hub").alias("id")).distinct(), "id", "left_semi")
-    hubs = hubs.select(F.col("id").alias("hub"), F.col("elements").alias("hub_elements"))
-    return pairs.join(vectors, "id").join(hubs, "hub").mapInPandas(verify, "id long, hub long")
+    others = vectors.join(pairs.select(F.col("other").alias("id")).distinct(), "id", "left_semi")
+    others = others.select(F.col("id").alias("other"), F.col("elements").alias("other_elements"))
+    return pairs.join(vectors, "id").join(others, "other").mapInPandas(verify, "id long, other long")
 
 
-def _bucket_keys(samples: str) -> Column:
+def _bucket_entries(texts: DataFrame) -> DataFrame:
+    """``id``, bucket ``key`` and ``marks`` of each text and band.
+
+    The marks begin with the band's own, so texts next to each other in their order
+    agree in more samples than others of the bucket.
+    """
     width = 4 * BAND_SAMPLES
-    return F.array(
-        *[F.xxhash64(F.lit(band), F.substring(samples, 1 + band * width, width)) for band in range(BANDS)]
-    )
+    bands = [
+        F.struct(
+            F.lit(band).alias("band"),
+            F.xxhash64(F.lit(band), F.substring("samples", 1 + band * width, width)).alias("key"),
+            F.concat(
+                F.substring("marks", 1 + band * BAND_SAMPLES, BANDS * BAND_SAMPLES),
+                F.substring("marks", 1, band * BAND_SAMPLES),
+            ).alias("marks"),
+        )
+        for band in range(BANDS)
+    ]
+    return texts.select("id", F.inline(F.array(*bands)))
 
 
-def _promising(pairs: DataFrame, marks: DataFrame) -> DataFrame:
-    """Pairs that agree in as many samples as similar texts do."""
+def _neighbours(members: DataFrame, farthest: int) -> DataFrame:
+    """Promising pairs (``id``, ``other``) of different classes, at most so many places apart in a bucket.
+
+    A pair is promising if it agrees in as many samples as similar texts do. Range
+    partitions split a bucket of any size. Pairs across their borders are met in the
+    orders of other bands.
+    """
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = pd.DataFrame()
+        for batch in batches:
+            rows = pd.concat([before, batch], ignore_index=True)
+            ids, keys, classes = (rows[name].to_numpy() for name in ("id", "key", "class"))
+            marks = np.frombuffer(b"".join(rows["marks"]), np.uint8).reshape(len(rows), -1)
+            for apart in range(1, farthest + 1):
+                right = np.arange(max(len(before), apart), len(rows))
+                right = right[keys[right] == keys[right - apart]]
+                if not len(right):
+                    break
+                right = right[classes[right] != classes[right - apart]]
+                agreeing = np.count_nonzero(marks[right] == marks[right - apart], axis=1)
+                right = right[agreeing >= LEAST_AGREEING]
+                one, other = ids[right], ids[right - apart]
+                yield pd.DataFrame({"id": np.minimum(one, other), "other": np.maximum(one, other)})
+            before = rows.tail(farthest)
+
+    order = ["key", "marks", "id"]
+    ordered = members.select(*order, "class").repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.mapInPandas(compare, "id long, other long").distinct()
+
+
+def _with_most_linked(members: DataFrame, links: DataFrame, skipped: int) -> DataFrame:
+    """Promising pairs of different classes with one of a bucket's most linked texts after the ``skipped`` first."""
+    by_links = Window.partitionBy("key").orderBy(F.desc_nulls_last("n_links"), "id")
+    ranked = members.join(_link_counts(links), "id", "left").withColumn("rank", F.row_number().over(by_links))
+    hubs = ranked.filter(F.col("rank") <= skipped + HUBS).filter(F.col("rank") > skipped).select(
+        "key", F.col("id").alias("other"), F.col("class").alias("other_class"), F.col("marks").alias("other_marks")
+    )
     places = F.sequence(F.lit(1), F.lit(BANDS * BAND_SAMPLES))
-    same = F.filter(places, lambda i: F.substring("marks", i, 1) == F.substring("hub_marks", i, 1))
-    of_hub = marks.select(F.col("id").alias("hub"), F.col("marks").alias("hub_marks"))
-    return pairs.join(marks, "id").join(of_hub, "hub").filter(F.size(same) >= LEAST_AGREEING).select("id", "hub")
+    same = F.filter(places, lambda i: F.substring("marks", i, 1) == F.substring("other_marks", i, 1))
+    pairs = members.join(hubs, "key").filter("class <> other_class").filter(F.size(same) >= LEAST_AGREEING)
+    return pairs.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
+
+
+def _link_counts(links: DataFrame) -> DataFrame:
+    ends = links.select("id").union(links.select("other"))
+    return ends.groupBy("id").agg(F.count("*").alias("n_links"))
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``id`` and ``class`` (smallest id) of everything that the links (``id``, ``hub``) join.
+    """``id`` and ``class`` (smallest id) of everything that the links (``id``, ``other``) join.
 
     Every round, each id takes the smallest class among itself and its neighbours,
     then the class of that class.
     """
-    both = stored(links.union(links.select("hub", "id")).distinct(), "links")
-    classes = stored(both.groupBy("id").agg(F.least("id", F.min("hub")).alias("class")), "classes")
+    both = stored(links.union(links.select("other", "id")).distinct(), "links")
+    classes = stored(both.groupBy("id").agg(F.least("id", F.min("other")).alias("class")), "classes")
     while True:
-        near = both.join(classes.select(F.col("id").alias("hub"), "class"), "hub").groupBy("id").agg(
+        near = both.join(classes.select(F.col("id").alias("other"), "class"), "other").groupBy("id").agg(
             F.min("class").alias("near")
         )
         lower = classes.join(near, "id").select("id", "class", F.least("class", "near").alias("lower"))
@@ -208,52 +267,36 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     distinct = signed.groupBy("digest").agg(F.min(F.struct("doc_id", "samples", "marks")).alias("first"))
     firsts = stored(distinct.select("digest", "first.*"), "distinct-texts").withColumnRenamed("doc_id", "id")
 
-    entries = firsts.select("id", F.posexplode(_bucket_keys("samples")).alias("band", "key"))
+    entries = _bucket_entries(firsts)
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     entries = stored(entries.join(shared, "key"), "buckets")
     needed = entries.select("id").distinct()
-    marks = stored(firsts.select("id", "marks").join(needed, "id"), "marks")
     vectors = stored(_vectors(texts.withColumnRenamed("doc_id", "id").join(needed, "id")), "shingles")
 
     classes = stored(needed.select("id", F.col("id").alias("class")), "classes")
     links = tried = None
     for turn in itertools.count():
-        # A bucket's hubs are its members with the smallest numbers under a seed, other ones each turn.
-        seeds = range(turn * LATER_HUBS, (turn + 1) * LATER_HUBS) if turn else [-1]
         members = (entries if turn else entries.filter(F.col("band") < FIRST_BANDS)).join(classes, "id")
-        hubs = members.groupBy("key").agg(
-            F.min("class").alias("least"),
-            F.max("class").alias("most"),
-            F.array(*[F.min(F.struct(F.xxhash64("id", "key", F.lit(seed)), "id", "class")) for seed in seeds]).alias("hubs"),
-        )
-        hubs = hubs.filter("least <> most").select("key", F.explode("hubs").alias("hub"))
-        hubs = hubs.select("key", F.col("hub.id").alias("hub"), F.col("hub.class").alias("hub_class"))
-        pairs = (
-            members.join(hubs, "key")
-            .filter("class <> hub_class")
-            .select(F.least("id", "hub").alias("id"), F.greatest("id", "hub").alias("hub"))
-            .distinct()
-        )
-        pairs = pairs if tried is None else pairs.join(tried, ["id", "hub"], "left_anti")
-        pairs = stored(_promising(pairs, marks), "pairs")
+        if turn < len(NEIGHBOURS):
+            pairs = _neighbours(members, NEIGHBOURS[turn])
+        else:
+            pairs = _with_most_linked(members, links, (turn - len(NEIGHBOURS)) * HUBS)
+        pairs = pairs if tried is None else pairs.join(tried, ["id", "other"], "left_anti")
+        pairs = stored(pairs, "pairs")
         found = stored(_similar(pairs, vectors, weights), "links")
         if turn and found.isEmpty():
             break
         tried = pairs if tried is None else tried.union(pairs)
         links = found if links is None else links.union(found)
-        of_hub = classes.select(F.col("id").alias("hub"), F.col("class").alias("hub_class"))
-        between = found.join(classes, "id").join(of_hub, "hub").select(F.col("class").alias("id"), F.col("hub_class").alias("hub"))
+        of_other = classes.select(F.col("id").alias("other"), F.col("class").alias("other_class"))
+        between = found.join(classes, "id").join(of_other, "other").select(F.col("class").alias("id"), F.col("other_class").alias("other"))
         joined = components(between).select(F.col("id").alias("class"), F.col("class").alias("joined"))
         classes = stored(
             classes.join(joined, "class", "left").select("id", F.coalesce("joined", "class").alias("class")), "classes"
         )
 
     of_text = firsts.select("digest", "id").join(classes, "id", "left")
-    if links is None:
-        of_text = of_text.withColumn("n_links", F.lit(0).cast("long"))
-    else:
-        ends = links.select("id").union(links.select("hub"))
-        of_text = of_text.join(ends.groupBy("id").agg(F.count("*").alias("n_links")), "id", "left")
+    of_text = of_text.join(_link_counts(links), "id", "left")
     of_text = of_text.select("digest", F.coalesce("class", "id").alias("class_id"), "n_links")
     found = signed.select("doc_id", "digest").join(of_text, "digest").drop("digest")
     return documents.select("doc_id").join(found, "doc_id", "left").select(
