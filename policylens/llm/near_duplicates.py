@@ -233,7 +233,7 @@ def _link_counts(links: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``class`` (smallest id) of everything that the links (``id``, ``other``) join.
 
-    Every round, each id takes the smallest class among itself and its neighbours,
+    Every round, each class takes the smallest class among its members' neighbours,
     then the class of that class.
     """
     both = stored(links.union(links.select("other", "id")).distinct(), "links")
@@ -242,7 +242,8 @@ def components(links: DataFrame) -> DataFrame:
         near = both.join(classes.select(F.col("id").alias("other"), "class"), "other").groupBy("id").agg(
             F.min("class").alias("near")
         )
-        lower = classes.join(near, "id").select("id", "class", F.least("class", "near").alias("lower"))
+        lowest = classes.join(near, "id").groupBy("class").agg(F.least("class", F.min("near")).alias("lower"))
+        lower = classes.join(lowest, "class")
         above = classes.select(F.col("id").alias("lower"), F.col("class").alias("above"))
         moved = stored(
             lower.join(above, "lower").select("id", F.col("class").alias("old"), F.least("lower", "above").alias("class")),
