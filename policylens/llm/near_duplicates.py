@@ -4,25 +4,24 @@ Texts are sets of five-word shingles, weighted by how rare a shingle is in the
 corpus. Improved consistent weighted sampling draws the same sample from two texts
 with a probability equal to their weighted Jaccard similarity. Bands of samples
 bring similar texts into common buckets, in an order that puts the most similar next
-to each other. Two rounds compare neighbours, and the exact weighted similarity decides. Links make
-classes. What is still apart then meets the texts with the most links of its buckets,
-which are the middle of a group of near copies.
+to each other. Two rounds compare neighbours, and the exact weighted similarity
+decides. Links make classes, which joins most of a group of near copies. Then every
+two texts of a bucket that are still in different classes are compared.
 
 Equal texts are one text throughout, so thousands of copies cost no more than one.
-A bucket of any size gives each member a few partners a round, never all pairs. The
-first round looks at a few bands only, which makes one class of most large groups, so
-later rounds compare what is still apart. They go on until one finds no new link.
+Large buckets are cut into parts, and every two parts meet in a task of their own, so
+a bucket of any size spreads over the cluster. Tasks return only links that join
+classes, never all pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylens.config import ship_package
@@ -41,8 +40,8 @@ LEAST_WEIGHT = 0.75
 FIRST_BANDS = 3
 # Neighbours that each text is compared with in the first and in the second round.
 NEIGHBOURS = (1, 2)
-# Most linked texts of a bucket that each later round compares the others with.
-HUBS = 8
+# Texts of a bucket that go together when all its members are compared.
+PART = 512
 _TABLE = 1 << 16
 
 
@@ -185,8 +184,8 @@ def _neighbours(members: DataFrame, farthest: int) -> DataFrame:
     """Promising pairs (``id``, ``other``) of different classes, at most so many places apart in a bucket.
 
     A pair is promising if it agrees in as many samples as similar texts do. Range
-    partitions split a bucket of any size. Pairs across their borders are met in the
-    orders of other bands.
+    partitions split a bucket of any size. Pairs across their borders are left for the
+    comparison of whole buckets.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -212,17 +211,68 @@ def _neighbours(members: DataFrame, farthest: int) -> DataFrame:
     return ordered.mapInPandas(compare, "id long, other long").distinct()
 
 
-def _with_most_linked(members: DataFrame, links: DataFrame, skipped: int) -> DataFrame:
-    """Promising pairs of different classes with one of a bucket's most linked texts after the ``skipped`` first."""
-    by_links = Window.partitionBy("key").orderBy(F.desc_nulls_last("n_links"), "id")
-    ranked = members.join(_link_counts(links), "id", "left").withColumn("rank", F.row_number().over(by_links))
-    hubs = ranked.filter(F.col("rank") <= skipped + HUBS).filter(F.col("rank") > skipped).select(
-        "key", F.col("id").alias("other"), F.col("class").alias("other_class"), F.col("marks").alias("other_marks")
+def joining_links(texts: pd.DataFrame, weights: np.ndarray) -> pd.DataFrame:
+    """Links (``id``, ``other``) that join classes, from all promising pairs of a bucket's ``texts``.
+
+    One link joins two classes; texts that it brings together aren't compared again.
+    A pair that shares several buckets is compared in the first of them only.
+    """
+    ids, classes, band = texts["id"].to_numpy(), texts["class"].to_numpy().copy(), texts["band"].iloc[0]
+    samples = np.frombuffer(b"".join(texts["samples"]), "<u4").reshape(len(texts), -1)
+    elements = [np.frombuffer(e, np.uint32) for e in texts["elements"]]
+    names, sizes = np.unique(classes, return_counts=True)
+    largest = classes == names[sizes.argmax()]
+    numbers = None
+    links = []
+    # Two texts of different classes are never both in the largest.
+    for i in np.flatnonzero(~largest):
+        ahead = classes != classes[i]
+        ahead[:i] &= largest[:i]
+        others = np.flatnonzero(ahead)
+        same = samples[others] == samples[i]
+        near = np.count_nonzero(same, axis=1) >= LEAST_AGREEING
+        first = same[near].reshape(-1, BANDS, BAND_SAMPLES).all(axis=2).argmax(axis=1)
+        others = others[near][first == band]
+        if not len(others):
+            continue
+        if numbers is None:
+            shingles, places = np.unique(np.concatenate(elements), return_inverse=True)
+            weight = weights[weight_slots(shingles)]
+            numbers = np.split(places, np.cumsum([len(e) for e in elements])[:-1])
+            totals = [weight[own].sum() for own in numbers]
+            held = np.zeros(len(shingles))
+        held[numbers[i]] = weight[numbers[i]]
+        for j in others:
+            if classes[j] != classes[i]:
+                common = held[numbers[j]].sum()
+                if common >= SIMILARITY * (totals[i] + totals[j] - common):
+                    links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    classes[classes == classes[j]] = classes[i]
+        held[numbers[i]] = 0
+    return pd.DataFrame(links, columns=["id", "other"], dtype=np.int64)
+
+
+def _between_classes(members: DataFrame, vectors: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Links that join classes, from every two members of different classes in every bucket.
+
+    ``vectors`` has the ``samples`` of each text besides its ``elements``.
+    """
+    buckets = members.groupBy("key", "band").agg(
+        F.ceil(F.count("*") / PART).cast("int").alias("parts"), F.min("class").alias("least"), F.max("class").alias("most")
+    )
+    mixed_buckets = buckets.filter("least <> most").select("key", "band", "parts")
+    parted = members.select("key", "band", "id", "class").join(mixed_buckets, ["key", "band"]).withColumn(
+        "part", F.pmod(F.xxhash64("id"), "parts").cast("int")
+    )
+    # Each part meets every other; a bucket of one part meets itself.
+    met = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
+    meetings = parted.withColumn("met", F.explode(met)).select(
+        "key", "band", F.least("part", "met").alias("one"), F.greatest("part", "met").alias("two"), "id", "class"
+    )
+    links = meetings.join(vectors, "id").groupBy("key", "band", "one", "two").applyInPandas(
+        lambda texts: joining_links(texts, weights), "id long, other long"
     )
-    places = F.sequence(F.lit(1), F.lit(BANDS * BAND_SAMPLES))
-    same = F.filter(places, lambda i: F.substring("marks", i, 1) == F.substring("other_marks", i, 1))
-    pairs = members.join(hubs, "key").filter("class <> other_class").filter(F.size(same) >= LEAST_AGREEING)
-    return pairs.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
+    return links.distinct()
 
 
 def _link_counts(links: DataFrame) -> DataFrame:
@@ -276,18 +326,15 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     classes = stored(needed.select("id", F.col("id").alias("class")), "classes")
     links = tried = None
-    for turn in itertools.count():
+    for turn in range(len(NEIGHBOURS) + 1):
         members = (entries if turn else entries.filter(F.col("band") < FIRST_BANDS)).join(classes, "id")
         if turn < len(NEIGHBOURS):
             pairs = _neighbours(members, NEIGHBOURS[turn])
+            pairs = stored(pairs if tried is None else pairs.join(tried, ["id", "other"], "left_anti"), "pairs")
+            tried = pairs if tried is None else tried.union(pairs)
+            found = stored(_similar(pairs, vectors, weights), "links")
         else:
-            pairs = _with_most_linked(members, links, (turn - len(NEIGHBOURS)) * HUBS)
-        pairs = pairs if tried is None else pairs.join(tried, ["id", "other"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        found = stored(_similar(pairs, vectors, weights), "links")
-        if turn and found.isEmpty():
-            break
-        tried = pairs if tried is None else tried.union(pairs)
+            found = stored(_between_classes(members, vectors.join(firsts.select("id", "samples"), "id"), weights), "links")
         links = found if links is None else links.union(found)
         of_other = classes.select(F.col("id").alias("other"), F.col("class").alias("other_class"))
         between = found.join(classes, "id").join(of_other, "other").select(F.col("class").alias("id"), F.col("other_class").alias("other"))

@@ -41,6 +41,17 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(classes))
 
 
+def test_near_copies_are_found_among_many_texts_of_the_same_form(spark):
+    rng = random.Random(5)
+    form = prose(rng, 200)
+    texts = []
+    for _ in range(600):
+        shared = prose(rng, 9)
+        texts += [" ".join(form + shared + prose(rng, 17)) for _ in range(2)]
+    found = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_no_documents_have_no_classes(spark):
     assert near_duplicates.near_duplicate_classes(documents(spark, ["x"]).limit(0)).collect() == []
 
