@@ -4,8 +4,9 @@ The standard library's parser streams its events; text gathers in blocks, and ea
 block knows how many tags it took. The ratio of text to tags is high in running
 text and low in menus. Smoothed over neighbouring blocks with a Gaussian, it passes
 a threshold in clusters. These clusters choose the region of the page that holds
-the article, and every block of that region is kept, so a short paragraph isn't
-lost among long ones. Elements that never hold article text, such as menus, forms
+the article. It widens to the article element around it or, without one, to regions
+that add only article text. Every block of it is kept, so a short paragraph isn't lost
+among long ones, and so are headings and paragraphs beside it. Elements that never hold article text, such as menus, forms
 and reader comments, are left out everywhere.
 """
 
@@ -29,6 +30,7 @@ BLOCKS = frozenset(
     "ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 REGIONS = frozenset("html body main article section div table td".split())
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 LEFT_OUT = frozenset(
     "head title script style noscript template nav aside footer form button select textarea iframe "
@@ -48,11 +50,12 @@ _NAME_PARTS = re.compile(r"[a-z]+")
 
 
 class _Blocks(HTMLParser):
-    """Blocks as (text, tags, regions that hold the block)."""
+    """Blocks as (text, tags, regions that hold the block, whether it is a heading or paragraph)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.region_tags: dict[int, str] = {}
         self._open: list[tuple[str, bool]] = []  # tag, whether it is left out
         self._regions: list[tuple[int, int]] = []  # depth, number
         self._numbered = 0
@@ -63,7 +66,8 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._data).split())
         if text:
-            self.blocks.append((text, self._tags, tuple(number for _, number in self._regions)))
+            inside = next((tag for tag, _ in reversed(self._open) if tag in BLOCKS), "")
+            self.blocks.append((text, self._tags, tuple(number for _, number in self._regions), inside in PROSE))
         self._data.clear()
         self._tags = 0
 
@@ -94,6 +98,7 @@ class _Blocks(HTMLParser):
         if tag in REGIONS:
             self._numbered += 1
             self._regions.append((len(self._open) - 1, self._numbered))
+            self.region_tags[self._numbered] = tag
 
     def _named_left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag == "header":
@@ -146,18 +151,32 @@ def main_text(html: str) -> str:
     blocks = parser.blocks
     if not blocks:
         return ""
-    ratios = smooth([len(text) / max(1, tags) for text, tags, _ in blocks])
+    ratios = smooth([len(text) / max(1, tags) for text, tags, *_ in blocks])
     threshold = min(pstdev(ratios), max(ratios))
     weight: dict[int, int] = {}
     total = 0
-    for (text, _, regions), ratio in zip(blocks, ratios):
+    for (text, _, regions, _), ratio in zip(blocks, ratios):
         if ratio >= threshold:
             total += len(text)
             for region in regions:
                 weight[region] = weight.get(region, 0) + len(text)
     # Inner regions have higher numbers: the innermost that holds most of the text.
     region = max((r for r, held in weight.items() if held >= REGION_SHARE * total), default=None)
-    return "\n".join(text for text, _, regions in blocks if region is None or region in regions)
+    if region is None:
+        return "\n".join(text for text, *_ in blocks)
+    around = next(regions[: regions.index(region) + 1] for _, _, regions, _ in blocks if region in regions)
+    whole = [r for tag in ("article", "main") for r in around if parser.region_tags[r] == tag]
+    if whole:
+        region, around = whole[0], ()
+    article_text = [prose or ratio >= threshold for (*_, prose), ratio in zip(blocks, ratios)]
+    for wider in reversed(around):
+        if all(fits for (_, _, regions, _), fits in zip(blocks, article_text) if wider in regions and region not in regions):
+            region = wider
+    return "\n".join(
+        text
+        for (text, _, regions, _), fits in zip(blocks, article_text)
+        if region in regions or fits and regions and regions[-1] in around
+    )
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
