@@ -13,7 +13,6 @@ and reader comments, are left out everywhere.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from statistics import pstdev
@@ -36,23 +35,27 @@ LEFT_OUT = frozenset(
     "head title script style noscript template nav aside footer form button select textarea iframe "
     "object svg canvas audio video dialog menu".split()
 )
-# Words in class, id or role that mark menus, notices, adverts and reader comments.
+# Whole names in class, id or role that mark menus, notices, adverts and reader comments.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
     "contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice "
     "pagination popup promo promoted related replies respond search share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "sponsor sponsored subscribe toolbar widget ad-banner ad-container comment-list "
+    "comments-area cookie-banner cookie-notice related-articles related-posts share-buttons "
+    "site-footer site-header social-share".split()
 )
+# Never left out for their names.
+ALWAYS_KEPT = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 SMOOTHING_RADIUS = 2
 REGION_SHARE = 0.8
 SCHEMA = "page_id long, url string, text string, n_chars long"
-_NAME_PARTS = re.compile(r"[a-z]+")
 
 
 class _Blocks(HTMLParser):
     """Blocks as (text, tags, regions that hold the block, whether it is a heading or paragraph)."""
 
-    def __init__(self) -> None:
+    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
+        """``kept`` has the numbers of elements that aren't left out for their names."""
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.region_tags: dict[int, str] = {}
@@ -60,6 +63,11 @@ class _Blocks(HTMLParser):
         self._regions: list[tuple[int, int]] = []  # depth, number
         self._numbered = 0
         self._left_out = 0
+        self._kept = kept
+        self._started = 0
+        self._named: list[tuple[int, int]] = []  # depth, number of elements left out for their names
+        # Such elements around the least enclosed article and top heading.
+        self.around: dict[str, frozenset[int]] = {}
         self._data: list[str] = []
         self._tags = 0
 
@@ -76,6 +84,8 @@ class _Blocks(HTMLParser):
             self._left_out -= self._open.pop()[1]
         while self._regions and self._regions[-1][0] >= depth:
             self._regions.pop()
+        while self._named and self._named[-1][0] >= depth:
+            self._named.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -85,6 +95,7 @@ class _Blocks(HTMLParser):
         elif tag in ("br", "td", "th"):
             self._data.append(" ")
         self._tags += 1
+        self._started += 1
         if tag in VOID:
             return
         if tag in ("article", "main", "body") and self._left_out:
@@ -92,7 +103,13 @@ class _Blocks(HTMLParser):
             first = next(depth for depth, (_, out) in enumerate(self._open) if out)
             if self._open[first][0] in ("nav", "head", "header", "menu"):
                 self._close(first)
-        out = tag in LEFT_OUT or self._named_left_out(tag, attrs)
+        out = tag in LEFT_OUT or self._hidden(tag, attrs)
+        if not out and self._started not in self._kept and _has_left_out_name(tag, attrs):
+            out = True
+            self._named.append((len(self._open), self._started))
+        if tag in ("article", "h1") and self._left_out == len(self._named):
+            named = frozenset(number for _, number in self._named)
+            self.around[tag] = min(self.around.get(tag, named), named, key=len)
         self._open.append((tag, out))
         self._left_out += out
         if tag in REGIONS:
@@ -100,18 +117,12 @@ class _Blocks(HTMLParser):
             self._regions.append((len(self._open) - 1, self._numbered))
             self.region_tags[self._numbered] = tag
 
-    def _named_left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _hidden(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag == "header":
             return not any(name in ("article", "main") for name, _ in self._open)
         if tag in ("html", "body", "main"):
             return False
-        for name, value in attrs:
-            if name in ("class", "id", "role") and value:
-                if not LEFT_OUT_NAMES.isdisjoint(_NAME_PARTS.findall(value.lower())):
-                    return True
-            elif name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-        return False
+        return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -133,6 +144,29 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
+def _has_left_out_name(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    names = [value.lower().split() for name, value in attrs if name in ("class", "id", "role") and value]
+    return tag not in ALWAYS_KEPT and tag != "header" and any(not LEFT_OUT_NAMES.isdisjoint(own) for own in names)
+
+
+def _parsed(html: str, kept: frozenset[int] = frozenset()) -> _Blocks:
+    parser = _Blocks(kept)
+    parser.feed(html)
+    parser.close()
+    return parser
+
+
+def _page(html: str) -> _Blocks:
+    """The parsed page. An element that holds the article, and with it most text, isn't left out for its name."""
+    page = _parsed(html)
+    around = page.around.get("article", page.around.get("h1"))
+    if around:
+        whole = _parsed(html, around)
+        if sum(len(text) for text, *_ in whole.blocks) > 2 * sum(len(text) for text, *_ in page.blocks):
+            return whole
+    return page
+
+
 def smooth(values: list[float], radius: int = SMOOTHING_RADIUS) -> list[float]:
     """Gaussian smoothing; at the ends, the weights inside the list count."""
     weights = [math.exp(-(d * d) / (2 * (radius / 2) ** 2)) for d in range(-radius, radius + 1)]
@@ -145,9 +179,7 @@ def smooth(values: list[float], radius: int = SMOOTHING_RADIUS) -> list[float]:
 
 def main_text(html: str) -> str:
     """The article's blocks, one a line; empty if the page has no text."""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
+    parser = _page(html)
     blocks = parser.blocks
     if not blocks:
         return ""
