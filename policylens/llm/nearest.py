@@ -26,6 +26,10 @@ CELLS_PER_UNIT = 256
 BINS = 4096
 QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 8192
+# Up to this size, query blocks are sent to every executor.
+BROADCAST_BYTES = 8 << 20
+# Groups of candidate blocks that larger queries are copied to.
+SALTS = 32
 BLOCK_SCHEMA = "dims int, n int, most double, ids binary, cells binary"
 
 
@@ -69,9 +73,19 @@ def _scores(row: object) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _paired(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every query block with every candidate block of its dimension."""
-    names = {c: f"q_{c}" for c in queries.columns}
-    return queries.withColumnsRenamed(names).join(candidates, F.col("q_dims") == F.col("dims"))
+    """Every query block with every candidate block of its dimension.
+
+    Most vectors have the same dimension, so a shuffle by it alone would bring all
+    blocks into one task. Salts deal the candidate blocks out to many.
+    """
+    size = queries.agg(F.sum(F.length("cells"))).first()[0] or 0
+    queries = queries.withColumnsRenamed({c: f"q_{c}" for c in queries.columns})
+    same_dims = F.col("q_dims") == F.col("dims")
+    if size <= BROADCAST_BYTES:
+        return candidates.join(F.broadcast(queries), same_dims)
+    copies = queries.withColumn("q_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = candidates.withColumn("salt", F.pmod(F.xxhash64("ids"), F.lit(SALTS)).cast("int"))
+    return salted.join(copies.hint("merge"), same_dims & (F.col("q_salt") == F.col("salt"))).drop("salt", "q_salt")
 
 
 def top_k(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from policylens.llm import decontamination, near_duplicates, nearest, repeats, sharding
@@ -144,3 +145,21 @@ def test_pipeline_runs_over_awkward_documents(spark, odd_dir):
     kept = packed.select("doc_id").distinct()
     assert 0.8 * given.count() < kept.count() < given.count()
     assert kept.join(given.filter("text is null"), "doc_id").isEmpty()
+
+
+def test_scoring_of_many_queries_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BROADCAST_BYTES", 0, raising=False)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    vectors = spark.range(400).selectExpr("id", "array(id, id % 7, 1L) AS cells")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        pairs = nearest._paired(nearest._blocks(vectors, 100), nearest._blocks(vectors, 10))
+        met = pairs.select("q_ids", "ids", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    queries, candidates = {r.q_ids for r in met}, {r.ids for r in met}
+    assert len(met) == len({(r.q_ids, r.ids) for r in met}) == len(queries) * len(candidates)
+    assert len(candidates) >= 40 and len({r.task for r in met}) > 2
