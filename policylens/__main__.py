@@ -6,6 +6,7 @@
     python -m policylens cohort       <lockdown|control> <country-folder> <output>
     python -m policylens top-states   <cohort-folder> <counts-folder> <ranking-folder>
     python -m policylens incremental  <exports> <base>
+    python -m policylens withdraw     <base> [--drop <time of the files>]
     python -m policylens query        <name> <tables> [--output <folder>]
     python -m policylens stream       <job> <exports> <output> <checkpoint> [--continuous]
 
@@ -16,6 +17,7 @@ the run before any later stage starts.
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import sys
 
@@ -42,6 +44,9 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("exports")
         p.add_argument("base")
+    p = sub.add_parser("withdraw")
+    p.add_argument("base")
+    p.add_argument("--drop", type=datetime.datetime.fromisoformat, help="drop time; by default the largest drop's")
     p = sub.add_parser("country")
     p.add_argument("exports")
     p.add_argument("output")
@@ -76,6 +81,8 @@ def main(argv: list[str] | None = None) -> int:
             result = jobs.resume_staged_run(spark, args.exports, args.base, args.country, **size)
         elif args.command == "incremental":
             result = incremental.incremental_run(spark, args.exports, args.base, args.country, **size)
+        elif args.command == "withdraw":
+            result = incremental.withdraw_drop(spark, args.base, args.drop, **size)
         elif args.command == "country":
             jobs.extract_country(spark, args.exports, args.output, args.country)
             result = None

@@ -42,14 +42,3 @@ def cohort_line_state(line: Column | str) -> Column:
     """State of a stored cohort line: text before the first ',' and then before its first ':'."""
     line = F.col(line) if isinstance(line, str) else line
     return F.substring_index(F.substring_index(line, ",", 1), ":", 1)
-
-
-def cohort_line_full_state(line: Column | str) -> Column:
-    """State of a stored cohort line kept whole, even when it holds ':'.
-
-    The key ``state:date`` ends at the first ',<TAB>'; the date holds no ':',
-    so the state is the key up to its last ':'.
-    """
-    line = F.col(line) if isinstance(line, str) else line
-    key = F.substring_index(line, "," + TAB, 1)
-    return F.regexp_extract(key, r"^(.*):", 1)

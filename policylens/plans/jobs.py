@@ -35,9 +35,9 @@ from policylens.operators.policy import (
     project_cohort,
 )
 from policylens.operators.ranking import count_by_state, top_states
-from policylens.schema import DEFAULT_COUNTRY
+from policylens.schema import COHORT_COLUMNS, DEFAULT_COUNTRY
 from policylens.sinks.text import write_cohort, write_counts, write_lines, write_ranking
-from policylens.sources.files import read_lines
+from policylens.sources.files import read_lines, text_lines, with_marks
 from policylens.sources.stored import cohort_states, parse_count_lines
 
 STAGES = ("country", "lockdown", "control", "counts", "ranking")
@@ -52,6 +52,11 @@ READS = {
 }
 
 
+# Where a stored cohort keeps its rows, and their columns.
+ROWS_FOLDER = "_rows"
+COHORT_SCHEMA = ", ".join(f"{name} string" for name in COHORT_COLUMNS)
+
+
 class StageFailed(RuntimeError):
     """A stage of a staged run failed; later stages were not started."""
 
@@ -126,14 +131,30 @@ def _read_ranking(spark: SparkSession, path: str) -> DataFrame:
 
 def extract_country(spark: SparkSession, source: str, output: str, country: str = DEFAULT_COUNTRY) -> None:
     """Stage 1: copy the lines of one country from the export folder, unchanged."""
-    lines = read_lines(spark, source, keep_bom=False)
+    lines = with_marks(text_lines(spark, source), matters=lambda first: country_extract(first, country))
     _write_atomically(spark, output, "country", lambda out: write_lines(country_extract(lines, country), out))
 
 
 def extract_cohort(spark: SparkSession, country_dir: str, output: str, cohort: str) -> None:
-    """Stages 2 and 3: store one cohort of a stored country extract as cohort text."""
+    """Stages 2 and 3: store one cohort of a stored country extract as cohort text.
+
+    The text can't tell where a state ends if the date holds a colon too. So the rows are
+    kept beside it, for ``read_cohort``, in a folder that readers of text skip.
+    """
     lines = read_lines(spark, country_dir, keep_bom=False)
-    _write_atomically(spark, output, cohort, lambda out: write_cohort(cohort_extract(lines, cohort), out))
+
+    def write(out: str) -> None:
+        rows = f"{out}-rows"
+        cohort_extract(lines, cohort).write.parquet(rows)
+        write_cohort(spark.read.schema(COHORT_SCHEMA).parquet(rows), out)
+        fs.rename(spark, rows, f"{out}/{ROWS_FOLDER}")
+
+    _write_atomically(spark, output, cohort, write)
+
+
+def read_cohort(spark: SparkSession, cohort_dir: str) -> DataFrame:
+    """Rows of a cohort stored by ``extract_cohort``, each field as the export had it."""
+    return spark.read.schema(COHORT_SCHEMA).parquet(f"{cohort_dir}/{ROWS_FOLDER}")
 
 
 def rank_cohort(spark: SparkSession, cohort_dir: str, counts_dir: str, ranking_dir: str, k: int = 10) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import subprocess
 import sys
@@ -205,6 +206,105 @@ def test_read_lines_keeps_byte_order_mark_and_skips_hidden_files(spark):
     assert plain == sorted(["head,er", "", "  ", "x,y", "head,er", "z"])
 
 
+def test_marked_first_line_is_not_the_country(spark):
+    root = new_folder()
+    write_export(root, "a b/one.csv", [CASES["A2"], CASES["A2"], CASES["A4"]], bom=True)
+    write_export(root, "two.csv", [CASES["A2"]], bom=True)
+    write_export(root, "three.csv", [CASES["A2"]])
+    assert lines_of(spark, root).count(CASES["A2"]) == 4
+    jobs.extract_country(spark, root, root + "-out/country")
+    assert lines_of(spark, root + "-out/country") == sorted([CASES["A2"]] * 2 + [CASES["A4"]])
+    assert sorted(tuple(r) for r in incremental.incremental_run(spark, root, root + "-out/inc").collect()) == [
+        ("", 1), ("Ohio", 2),
+    ]
+
+
+def test_lines_are_read_once_with_their_marks(spark):
+    root = new_folder()
+    write_export(root, "one.csv", ["head", "x"], bom=True)
+    plan = read_lines(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and "Exchange" not in plan
+
+
+COLON_LINE = f"United States,USA,A:B,x,2020:01:02,0.00,,,0.00,{V}"
+
+
+def test_colons_in_state_and_date_come_back_unchanged(spark):
+    root = new_folder()
+    write_export(root, "exports/one.csv", [COLON_LINE, CASES["A2"]])
+    jobs.extract_country(spark, root + "/exports", root + "/country")
+    jobs.extract_cohort(spark, root + "/country", root + "/control", "control")
+    rows = jobs.read_cohort(spark, root + "/control").collect()
+    assert sorted((r.state, r.date_stamp) for r in rows) == [("A:B", "2020:01:02"), ("Ohio", "20200101")]
+    assert len(lines_of(spark, root + "/control")) == 2
+    ranking = incremental.incremental_run(spark, root + "/exports", root + "/inc").collect()
+    assert [tuple(r) for r in ranking] == [("A:B", 1), ("Ohio", 1)]
+
+
+def dropped_exports() -> tuple[str, list[str]]:
+    """Three drops on different days; the second has two files and repeats lines of the others."""
+    root = new_folder()
+    files = {"1/a.csv": ["h", CASES["A2"], CASES["A1"]], "2/a.csv": [CASES["A2"], CASES["A4"]],
+             "2/b.csv": [CASES["A2"], CASES["A1"], COLON_LINE], "3/a.csv": [CASES["A2"]]}
+    for name, lines in files.items():
+        write_export(root, name, lines)
+        os.utime(f"{root}/{name}", (86400 * int(name[0]),) * 2)
+    return root, list(files)
+
+
+def outputs_of(spark, base: str) -> dict[str, list[str]]:
+    return {name: lines_of(spark, f"{base}/{name}") for name in ("lockdown", "control", "counts", "ranking")}
+
+
+def test_withdrawn_drop_leaves_what_a_run_without_it_stores(spark, monkeypatch):
+    exports, files = dropped_exports()
+    base, without = new_folder() + "/inc", new_folder() + "/inc"
+    incremental.incremental_run(spark, exports + "/1", base).collect()
+    incremental.incremental_run(spark, exports, base).collect()
+    before = outputs_of(spark, base)
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    for step in ("write_ranking", "_commit"):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(incremental, step, fail)
+            incremental.withdraw_drop(spark, base)
+        assert outputs_of(spark, base) == before
+
+    report = {(r.cohort, r.state): tuple(r)[2:] for r in incremental.withdraw_drop(spark, base).collect()}
+    assert report == {("control", "Ohio"): (4, 2, 2), ("control", ""): (1, 1, 0), ("control", "A:B"): (1, 1, 0),
+                      ("lockdown", "Ohio"): (2, 1, 1)}
+    for folder in ("1", "3"):
+        incremental.incremental_run(spark, f"{exports}/{folder}", without).collect()
+    after = outputs_of(spark, base)
+    assert after == outputs_of(spark, without)
+    # Again, and a later run with nothing new: no change.
+    drop = datetime.datetime.fromtimestamp(2 * 86400)
+    assert {r.rows_withdrawn for r in incremental.withdraw_drop(spark, base, drop).collect()} == {0}
+    incremental.incremental_run(spark, exports, base).collect()
+    assert outputs_of(spark, base) == after
+
+
+def test_stopped_withdrawal_is_finished_by_the_next_run(spark, monkeypatch):
+    exports, _ = dropped_exports()
+    base = new_folder() + "/inc"
+    incremental.incremental_run(spark, exports, base).collect()
+    moved, rename = [], fs.rename
+
+    def stop_midway(spark, source, target):
+        if "_staging" in source and len(moved) >= 3:
+            raise OSError("stopped")
+        moved.append(target)
+        rename(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(fs, "rename", stop_midway)
+        incremental.withdraw_drop(spark, base)
+    assert [tuple(r) for r in incremental.incremental_run(spark, exports, base).collect()] == [("Ohio", 2)]
+    assert len(lines_of(spark, base + "/control")) == 2
+
+
 def test_command_line_query_and_stream(tables_dir):
     env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     shown = subprocess.run([sys.executable, "-m", "policylens", "-k", "3", "query", "top10_lockdown_states", tables_dir],
