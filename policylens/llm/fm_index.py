@@ -42,7 +42,7 @@ class FMIndex:
     """
 
     def __init__(self, text: np.ndarray, most: int, depth: int, weights: np.ndarray):
-        order = sorted_suffixes(text, depth)
+        order, _ = sorted_suffixes(text, depth)
         self._tree = WaveletTree(text[order - 1], max(1, int(most).bit_length()))
         counts = np.bincount(text, minlength=most + 1)
         self._first = np.cumsum(counts) - counts - self._tree.places(np.arange(most + 1), np.zeros(most + 1, np.int64))

@@ -25,6 +25,7 @@ from policylens.llm.tokens import text_encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+TEXTS_AT_ONCE = 500
 ROWS_PER_BUCKET = 100_000
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN_SCHEMA = "length long, first_rank long, last_rank long, first_sequence long, offset long"
@@ -47,11 +48,16 @@ def token_pieces(
     end = END_ID.to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = text_encoder(tokenizer).encode
+        encode = text_encoder(tokenizer).encode_all
+
+        def encoded(texts: pd.Series) -> Iterator[bytes]:
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                yield from encode([text or "" for text in texts[at : at + TEXTS_AT_ONCE]])
+
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text or "") + end
+            for doc_id, ids in zip(batch["doc_id"], encoded(batch["text"])):
+                ids += end
                 for piece, (start, length) in enumerate(cuts(len(ids) // 4, capacity)):
                     own = ids[4 * start : 4 * (start + length)]
                     rows.append((doc_id, piece, start, length, zlib.crc32(own)) + (own,) * with_ids)

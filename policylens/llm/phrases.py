@@ -29,8 +29,8 @@ from policylens.llm.shingles import mixed
 from policylens.llm.storage import stored
 
 # Texts are hashed in parts of this many positions, so a very long one takes little more memory.
-PART = 1 << 18
-SHARD_BYTES = 8 << 20
+PART = 1 << 16
+SHARD_SYMBOLS = 1 << 20
 # A trigger with more distinct phrases has its windows counted one by one instead.
 MOST_PHRASES = 10_000
 _BASE = 0x9E3779B97F4A7C15
@@ -77,20 +77,19 @@ class Hashes:
         return mixed((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
     def all(self, length: int) -> np.ndarray:
-        """Of the strings of this length at every start."""
+        """Of the strings of this length at every start; plainer numbers than ``of`` gives, for speed."""
         sums = self._sums[length:] - self._sums[:-length]
-        return mixed(sums * self._inverse[: len(sums)])
+        sums *= self._inverse[: len(sums)]
+        return sums
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest value of each window, from running minima inside blocks of its width."""
-    count = len(values) - width + 1
-    padded = np.full(-(-len(values) // width) * width, np.iinfo(values.dtype).max, values.dtype)
-    padded[: len(values)] = values
-    blocks = padded.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
+    """The smallest value of each window, from those of windows half as wide."""
+    count, known = len(values) - width + 1, 1
+    while 2 * known <= width:
+        values = np.minimum(values[:-known], values[known:])
+        known *= 2
+    return np.minimum(values[:count], values[width - known :])
 
 
 def groups(texts: list[str | None]) -> Iterator[slice]:
@@ -117,8 +116,8 @@ def cut(symbols: np.ndarray, lengths: np.ndarray, parser: Parser) -> Iterator[tu
         hashes = Hashes(symbols[begin : begin + PART + length - 1])
         grams = hashes.all(parser.trigger)
         # Ties go to the first, which depends on the window's content alone.
-        ranked = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
-        trigger = (window_minima(ranked, length - parser.trigger + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        ranked = grams & np.uint64(0xFFFFFFFF << 32) | np.arange(len(grams), dtype=np.uint64)
+        trigger = window_minima(ranked, length - parser.trigger + 1).astype(np.uint32).view(np.int32)
         own = inside[begin : begin + len(trigger)]
         starts = np.flatnonzero(np.concatenate(([True], (trigger[1:] != trigger[:-1]) | (own[1:] != own[:-1]))))
         positions = np.diff(starts, append=len(trigger))
@@ -205,7 +204,7 @@ def repeated_runs(documents: DataFrame, parser: Parser, search: Search) -> DataF
     )
     dtype = parser.symbols([])[0].dtype
     size = dictionary.agg(F.sum(F.col("positions") + parser.length - 1)).first()[0] or 0
-    shards = max(1, math.ceil(size * dtype.itemsize / SHARD_BYTES))
+    shards = max(1, math.ceil(size / SHARD_SYMBOLS))
 
     def search_shard(shard: pa.Table) -> pa.Table:
         contents = [np.frombuffer(content.as_py(), dtype) for content in shard["content"]]
@@ -234,6 +233,18 @@ def repeated_runs(documents: DataFrame, parser: Parser, search: Search) -> DataF
     return places.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
 
 
+def marked_runs(marked: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(list number, first, count) of the runs of marks in lists that follow each other."""
+    begins = np.cumsum(lengths) - lengths
+    new = np.zeros(len(marked) + 1, bool)
+    new[begins] = True
+    before = np.concatenate(([False], marked))
+    starts = np.flatnonzero(marked & (new[:-1] | ~before[:-1]))
+    ends = np.flatnonzero(before & (new | ~np.concatenate((marked, [False]))))
+    number = np.searchsorted(begins, starts, "right") - 1
+    return number, starts - begins[number], ends - starts
+
+
 def covered(size: int, runs: list | None, length: int) -> np.ndarray:
     """Which of ``size`` symbols a string of ``length`` covers that starts in one of the runs."""
     change = np.zeros(size + 1, np.int64)

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from policylens.config import ship_package
 from policylens.llm.fm_index import FMIndex
 from policylens.llm.phrases import PART, Hashes, Parser, covered, repeated_runs
 from policylens.llm.storage import table
@@ -24,6 +23,7 @@ from policylens.llm.storage import table
 WINDOW_WORDS = 35
 TRIGGER_WORDS = 8
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_NAMES = ["doc_id", "n_words", "n_removed", "kept_sha256"]
 _RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
 
@@ -101,11 +101,8 @@ def without_repeated_words(documents: DataFrame) -> DataFrame:
                 gone = covered(len(words), own.as_py(), WINDOW_WORDS)
                 kept = hashlib.sha256(b" ".join(compress(words, ~gone))).hexdigest()
                 rows.append((doc_id, len(words), np.count_nonzero(gone), kept))
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string()])],
-                ["doc_id", "n_words", "n_removed", "kept_sha256"],
-            )
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], _NAMES)
 
     return documents.select("doc_id", "text").join(runs, "doc_id", "left").mapInArrow(remove, _RESULT)
 

@@ -1,14 +1,10 @@
 """Removes long byte strings that occur more than once in a corpus, by prefix-free parsing.
 
-Triggers of a rolling hash cut every text into phrases: of all short strings inside
-a window of the length sought, the one with the smallest hash is its trigger, and
-positions with the same trigger make a phrase together with what their windows
-reach. Equal windows thus have equal triggers wherever they occur, and a highly
-repetitive corpus has few distinct phrases.
-
-The parse settles most of it: a phrase that occurs twice repeats in full. Only
-distinct phrases around a shared trigger, which is where copies begin and end, are
-opened, and their suffixes are grouped by the length sought.
+A rolling hash cuts the texts into phrases that overlap by one byte less than the length
+sought, so every string of that length lies inside a phrase. The corpus is therefore in
+order once the dictionary of distinct phrases is: a suffix array of the dictionary brings
+equal strings together, and the parse says how often the corpus holds each phrase. A
+highly repetitive corpus has a small dictionary.
 """
 
 from __future__ import annotations
@@ -17,157 +13,50 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from policylens.config import ship_package
-from policylens.llm.shingles import mixed
-from policylens.llm.storage import stored, table
+from policylens.llm.phrases import Parser, covered, marked_runs, repeated_runs
+from policylens.llm.storage import table
+from policylens.llm.suffixes import sorted_suffixes
 
 LENGTH = 200
-TRIGGER_LENGTH = 100
-# Texts are hashed in parts of this many positions, so a very long one takes no more memory.
-PART = 1 << 18
-_BASE = 0x9E3779B97F4A7C15
-_BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_PHRASES = "doc_id long, start long, positions int, trigger long, phrase long"
-_SUFFIXES = "doc_id long, position long, trigger int, suffix long, once boolean"
+TRIGGER_LENGTH = 50
+_NAMES = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def _powers(base: int) -> np.ndarray:
-    steps = np.full(PART + LENGTH, np.uint64(base))
-    steps[0] = 1
-    return np.cumprod(steps, dtype=np.uint64)
+def text_bytes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' UTF-8 bytes in one array, and how many each has."""
+    own = [(text or "").encode() for text in texts]
+    return np.frombuffer(b"".join(own), np.uint8), np.array([len(text) for text in own], np.int64)
 
 
-_POWERS = _powers(_BASE)
-_INVERSE = _powers(pow(_BASE, -1, 2**64))
+def repeats_in(contents: list[np.ndarray], positions: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of positions in a dictionary of phrases whose strings the corpus holds more than once."""
+    begins = np.cumsum([0, *map(len, contents[:-1])])
+    first = np.cumsum(positions) - positions
+    starts = np.arange(positions.sum()) + np.repeat(begins - first, positions)
+    order, different = sorted_suffixes(np.concatenate(contents), LENGTH, starts)
+    same = np.cumsum(different) - 1
+    place = np.searchsorted(starts, order)
+    times = np.bincount(same, np.repeat(copies, positions)[place])
+    again = np.zeros(len(starts), bool)
+    again[place] = times[same] > 1
+    return marked_runs(again, positions)
 
 
-class _Hashes:
-    """Hashes of any substring of a part of a text."""
-
-    def __init__(self, data: np.ndarray):
-        self._sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTES[data] * _POWERS[: len(data)], dtype=np.uint64)))
-
-    def of(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-        return mixed((self._sums[starts + lengths] - self._sums[starts]) * _INVERSE[starts])
-
-
-def window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest value of each window, from running minima inside blocks of its width."""
-    count = len(values) - width + 1
-    padded = np.full(-(-len(values) // width) * width, np.iinfo(values.dtype).max, values.dtype)
-    padded[: len(values)] = values
-    blocks = padded.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
-
-
-def phrases(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """(start, positions, trigger, phrase) arrays for each part of a text."""
-    for begin in range(0, len(data) - LENGTH + 1, PART):
-        part = data[begin : begin + PART + LENGTH - 1]
-        hashes = _Hashes(part)
-        grams = hashes.of(np.arange(len(part) - TRIGGER_LENGTH + 1), TRIGGER_LENGTH)
-        # Ties go to the first, which depends on the window's content alone.
-        ranked = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
-        trigger = (window_minima(ranked, LENGTH - TRIGGER_LENGTH + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        starts = np.flatnonzero(np.concatenate(([True], trigger[1:] != trigger[:-1])))
-        positions = np.diff(starts, append=len(trigger))
-        at = trigger[starts]
-        shape = ((at - starts) * LENGTH + positions).astype(np.uint64)
-        phrase = mixed(hashes.of(starts, positions + LENGTH - 1) ^ mixed(shape))
-        yield starts + begin, positions, grams[at].view(np.int64), phrase.view(np.int64)
-
-
-def _bytes(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode(), np.uint8)
-
-
-def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = ["start", "positions", "trigger", "phrase"]
-    for batch in batches:
-        rows = [
-            (doc_id, *found) for doc_id, text in zip(batch["doc_id"], batch["text"]) for found in phrases(_bytes(text))
-        ]
-        if rows:
-            columns = {name: np.concatenate([row[i + 1] for row in rows]) for i, name in enumerate(names)}
-            ids = np.repeat([row[0] for row in rows], [len(row[1]) for row in rows])
-            yield pd.DataFrame({"doc_id": ids} | columns)
-
-
-def _open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each position of the given phrases with the hash of its suffix, cut at the length sought."""
-    for batch in batches:
-        for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["phrases"]):
-            data = _bytes(text)
-            starts, positions, triggers, once = (
-                np.array([phrase[name] for phrase in found]) for name in ("start", "positions", "trigger", "once")
-            )
-            suffixes = []
-            for start, count in zip(starts, positions):
-                part = _Hashes(data[start : start + count + LENGTH - 1])
-                suffixes.append(part.of(np.arange(count), LENGTH).view(np.int64))
-            first = np.repeat(np.cumsum(positions) - positions, positions)
-            yield pd.DataFrame(
-                {
-                    "doc_id": doc_id,
-                    "position": np.arange(positions.sum()) - first + np.repeat(starts, positions),
-                    "trigger": np.repeat(triggers >> 32, positions),
-                    "suffix": np.concatenate(suffixes),
-                    "once": np.repeat(once, positions),
-                }
-            )
-
-
-def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
-            data = _bytes(text)
-            change = np.zeros(len(data) + 1, np.int64)
-            for run in () if runs is None else runs:
-                change[run["start"]] += 1
-                change[run["start"] + run["positions"] + LENGTH - 1] -= 1
-            removed = np.cumsum(change)[:-1] > 0
-            spans = np.count_nonzero(removed & ~np.concatenate(([False], removed[:-1])))
-            kept = hashlib.sha256(data[~removed].tobytes()).hexdigest()
-            rows.append((doc_id, len(data), np.count_nonzero(removed), spans, kept))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-
-def repeated_runs(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``positions``: runs of positions where a repeated string starts."""
-    ship_package(documents.sparkSession)
-    texts = documents.select("doc_id", "text").filter(F.octet_length("text") >= LENGTH)
-    parse = texts.mapInPandas(_parse, _PHRASES)
-    shared = parse.groupBy("trigger").agg(F.count("*").alias("n")).filter("n > 1").select("trigger")
-    parse = stored(parse.join(shared, "trigger"), "phrases")
-
-    dictionary = stored(
-        parse.groupBy("trigger", "phrase").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "positions")).alias("first")
-        ),
-        "phrase-dictionary",
-    )
-    whole = parse.join(dictionary.filter("n > 1").select("trigger", "phrase"), ["trigger", "phrase"])
-
-    several = dictionary.groupBy("trigger").agg(F.count("*").alias("phrases"), F.min("n").alias("rarest"))
-    several = several.filter("phrases > 1 and rarest = 1").select("trigger")
-    edges = dictionary.join(several, "trigger").select(
-        "first.doc_id", F.struct("first.start", "first.positions", "trigger", (F.col("n") == 1).alias("once")).alias("phrase")
-    )
-    edges = edges.groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases"))
-    suffixes = stored(texts.join(edges, "doc_id").mapInPandas(_open, _SUFFIXES), "suffixes")
-    again = suffixes.groupBy("trigger", "suffix").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    partly = suffixes.filter("once").join(again, ["trigger", "suffix"])
-    return whole.select("doc_id", "start", "positions").union(
-        partly.select("doc_id", "position", F.lit(1).alias("positions"))
-    )
+        for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"]):
+            data, _ = text_bytes([text.as_py()])
+            gone = covered(len(data), runs.as_py(), LENGTH)
+            spans = np.count_nonzero(gone & ~np.concatenate(([False], gone[:-1])))
+            kept = hashlib.sha256(data[~gone].tobytes()).hexdigest()
+            rows.append((doc_id, len(data), np.count_nonzero(gone), spans, kept))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], _NAMES)
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -175,9 +64,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     A byte goes if any string of ``LENGTH`` bytes that covers it also starts anywhere
     else. ``n_spans`` counts the removed runs. Null texts are empty; shorter texts stay.
+    Repeated rows are documents of their own and repeat each other, so ``doc_id`` should
+    be unique. An empty table gives an empty result. Other columns are ignored.
     """
-    runs = repeated_runs(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "positions")).alias("runs"))
-    return documents.select("doc_id", "text").join(runs, "doc_id", "left").mapInPandas(_remove, _RESULT)
+    runs = repeated_runs(documents, Parser(LENGTH, TRIGGER_LENGTH, text_bytes), repeats_in)
+    return documents.select("doc_id", "text").join(runs, "doc_id", "left").mapInArrow(_remove, _RESULT)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

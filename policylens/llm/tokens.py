@@ -10,6 +10,8 @@ from __future__ import annotations
 import functools
 import os
 import re
+from itertools import chain, islice
+from operator import itemgetter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,7 +20,8 @@ from tokenizers import Tokenizer
 WHITE = "\t\n\x0b\x0c\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
 _UNIT_START = re.compile(f"(?<=[^{WHITE}]) ")
 _SPACE_IN_RUN = re.compile(f"[{WHITE}] ")
-MOST_CACHED_UNITS = 500_000
+# Units that a worker keeps before it drops the rare ones.
+MOST_KEPT = 500_000
 
 
 def units(text: str) -> list[str]:
@@ -32,22 +35,21 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _UnitIds(dict):
-    """Unit without its space -> its ids as little-endian 32-bit numbers."""
+class _Units(dict):
+    """Numbers of the units met so far; new ones are listed until they are encoded."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, unit: str) -> int:
+        self[unit] = number = len(self)
+        self.new.append(unit)
+        return number
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, unit: str) -> bytes:
-        if len(self) >= MOST_CACHED_UNITS:
-            self.clear()
-        ids = self.encode(" " + unit)
-        if len(unit) <= 64:
-            self[unit] = ids
-        return ids
+def _slices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of all slices of an array, one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 class TextEncoder:
@@ -55,17 +57,70 @@ class TextEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(path)
-        self._ids = _UnitIds(tokenizer)
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self._tokenizer = Tokenizer.from_file(path)
+        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, special))) if special else None
+        self._numbers = _Units()
+        # Ids of all known units, where each unit's begin, how many it has, and how often it was met.
+        self._ids = np.empty(0, "<u4")
+        self._starts, self._lengths, self._uses = (np.empty(0, np.int64) for _ in range(3))
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self) -> None:
+        """Encodes the new units in one call: what starts at a unit's space depends on the unit alone."""
+        new, self._numbers.new = self._numbers.new, []
+        # White space at a unit's end would join the next unit's space.
+        apart = {i: self._encode(" " + unit) for i, unit in enumerate(new) if not unit or unit[-1] in WHITE}
+        together = [unit for i, unit in enumerate(new) if i not in apart] if apart else new
+        found = self._tokenizer.encode("".join([" " + unit for unit in together]), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found.ids))
+        begins = np.cumsum(np.fromiter((len(unit) + 1 for unit in together), np.int64, len(together)))
+        counts = np.diff(np.searchsorted(starts, begins), prepend=0)
+        ids = [np.array(found.ids, "<u4"), *apart.values()]
+        order = np.ones(len(new), bool)
+        order[list(apart)] = False
+        lengths = np.concatenate((counts, [len(own) for own in apart.values()])).astype(np.int64)
+        places = np.cumsum(lengths) - lengths + len(self._ids)
+        back = np.argsort(np.concatenate((np.flatnonzero(order), list(apart))))
+        self._ids = np.concatenate((self._ids, *ids))
+        self._starts = np.concatenate((self._starts, places[back]))
+        self._lengths = np.concatenate((self._lengths, lengths[back]))
+        self._uses = np.concatenate((self._uses, np.zeros(len(new), np.int64)))
+
+    def _forget(self) -> None:
+        """Keeps the units met most often, half of ``MOST_KEPT`` at most, and none met only once."""
+        kept = np.argsort(-self._uses, kind="stable")[: MOST_KEPT // 2]
+        kept = kept[self._uses[kept] > 1]
+        names = list(self._numbers)
+        self._numbers = _Units()
+        self._numbers.update((names[old], new) for new, old in enumerate(kept.tolist()))
+        self._ids = self._ids[_slices(self._starts[kept], self._lengths[kept])]
+        self._lengths, self._uses = self._lengths[kept], self._uses[kept] // 2
+        self._starts = np.cumsum(self._lengths) - self._lengths
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers."""
+        if len(self._numbers) > MOST_KEPT or len(self._ids) > 8 * MOST_KEPT:
+            self._forget()
+        parts = [[text] if self._special and self._special.search(text) else units(text) for text in texts]
+        sizes = [len(part) - 1 for part in parts]
+        rest = chain.from_iterable(islice(part, 1, None) for part in parts)
+        numbers = np.fromiter(map(self._numbers.__getitem__, rest), np.int64, sum(sizes))
+        if self._numbers.new:
+            self._learn()
+        np.add.at(self._uses, numbers, 1)
+        lengths = self._lengths[numbers]
+        ids = self._ids[_slices(self._starts[numbers], lengths)]
+        ends = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum(sizes)].tolist()
+        return [
+            self._encode(part[0]).tobytes() + ids[begin:end].tobytes()
+            for part, begin, end in zip(parts, [0, *ends], ends)
+        ]
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        if self._special and self._special.search(text):
-            return self._ids.encode(text)
-        first, *rest = units(text)
-        return self._ids.encode(first) + b"".join(map(self._ids.__getitem__, rest))
+        return self.encode_all([text])[0]
 
 
 @functools.cache

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
-from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from policylens.llm import decontamination, near_duplicates, nearest, repeats, sharding
+from policylens.llm import decontamination, near_duplicates, nearest, sharding
 
 WORDS = [a + b for a in "b d f g k l m n p r s t".split() for b in "a e i o u an en in on un".split()]
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -72,37 +70,6 @@ def test_benchmark_passages_are_found_inside_documents(spark):
     assert decontamination.contaminated(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
-def brute_repeats(texts: list[str | None]) -> list[tuple[int, int, int, str]]:
-    data = [(t or "").encode() for t in texts]
-    size = repeats.LENGTH
-    seen = Counter(b[p : p + size] for b in data for p in range(len(b) - size + 1))
-    out = []
-    for b in data:
-        gone = np.zeros(len(b), bool)
-        for p in range(len(b) - size + 1):
-            if seen[b[p : p + size]] > 1:
-                gone[p : p + size] = True
-        spans = np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1)
-        kept = bytes(np.frombuffer(b, np.uint8)[~gone])
-        out.append((len(b), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
-    return out
-
-
-def test_repeated_strings_are_removed_exactly(spark):
-    rng = random.Random(3)
-    shared = [" ".join(prose(rng, 60)) for _ in range(4)]
-    texts = [None, "", "short", "a" * 500, "é" * 150, shared[0], shared[0], "ab" * 200]
-    for _ in range(25):
-        parts = []
-        for _ in range(rng.randint(1, 4)):
-            part = rng.choice(shared)
-            begin = rng.randint(0, 150)
-            parts += [" ".join(prose(rng, 8)), part[begin : begin + rng.randint(190, 320)]]
-        texts.append("".join(parts))
-    rows = repeats.without_repeats(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [tuple(r)[1:] for r in rows] == brute_repeats(texts)
-
-
 def test_top_k_matches_brute_force(spark):
     rng = random.Random(4)
     vectors = [[rng.uniform(-1, 1) for _ in range(6)] for _ in range(120)] + [[0.5] * 6] * 30

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from policylens.llm import phrases, repeated_words
+from policylens.llm import phrases, repeated_words, repeats
 from policylens.llm.fm_index import FMIndex, WaveletTree
 from policylens.llm.suffixes import sorted_suffixes
 
@@ -59,7 +59,7 @@ def brute_words(texts: list[str | None]) -> list[tuple[int, int, str]]:
 @pytest.mark.parametrize("most_phrases", [phrases.MOST_PHRASES, 2])
 def test_repeated_words_are_removed_exactly(spark, monkeypatch, most_phrases):
     monkeypatch.setattr(phrases, "MOST_PHRASES", most_phrases)
-    monkeypatch.setattr(phrases, "SHARD_BYTES", 20_000)
+    monkeypatch.setattr(phrases, "SHARD_SYMBOLS", 2000)
     texts = word_texts()
     found = repeated_words.without_repeated_words(documents(spark, texts)).orderBy("doc_id").collect()
     assert [tuple(row)[1:] for row in found] == brute_words(texts)
@@ -78,11 +78,15 @@ def test_texts_read_in_parts_have_the_same_words(monkeypatch):
     assert counts.tolist() == [len((text or "").encode().split()) for text in texts]
 
 
-@pytest.mark.parametrize("symbols", [2, 50])
-def test_suffix_order_matches_plain_sorting(symbols):
-    text = np.random.default_rng(symbols).integers(0, symbols, 400)
-    order = sorted_suffixes(text, len(text))
-    assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
+@pytest.mark.parametrize("depth", [1, 2, 3, 7, 20, 400])
+@pytest.mark.parametrize("dtype", [np.uint8, np.int64])
+def test_suffix_order_matches_plain_sorting(dtype, depth):
+    text = np.random.default_rng(depth).integers(0, 3, 400).astype(dtype)
+    starts = np.arange(0, 400, 3)
+    order, different = sorted_suffixes(text, depth, starts)
+    own = [text[i : i + depth].tolist() for i in order]
+    assert sorted(order.tolist()) == starts.tolist() and own == sorted(own)
+    assert different.tolist() == [i == 0 or own[i] != own[i - 1] for i in range(len(own))]
 
 
 def test_symbols_are_counted_in_every_prefix():
@@ -107,3 +111,41 @@ def test_longest_earlier_matches_match_brute_force():
         if start:
             longer = [text[at : at + end - start + 1].tolist() for at in range(120)]
             assert longer.count(text[start - 1 : end].tolist()) < 2
+
+
+def brute_repeats(texts: list[str | None]) -> list[tuple[int, int, int, str]]:
+    data = [(t or "").encode() for t in texts]
+    size = repeats.LENGTH
+    seen = Counter(b[p : p + size] for b in data for p in range(len(b) - size + 1))
+    out = []
+    for b in data:
+        gone = np.zeros(len(b), bool)
+        for p in range(len(b) - size + 1):
+            if seen[b[p : p + size]] > 1:
+                gone[p : p + size] = True
+        spans = np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1)
+        kept = bytes(np.frombuffer(b, np.uint8)[~gone])
+        out.append((len(b), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
+    return out
+
+
+@pytest.mark.parametrize("most_phrases", [phrases.MOST_PHRASES, 2])
+def test_repeated_strings_are_removed_exactly(spark, monkeypatch, most_phrases):
+    monkeypatch.setattr(phrases, "MOST_PHRASES", most_phrases)
+    monkeypatch.setattr(phrases, "SHARD_SYMBOLS", 10_000)
+    rng = random.Random(3)
+
+    def prose(rng, words):
+        return ["".join(rng.choice("bdfgklmnprstaeiou") for _ in range(rng.randint(2, 8))) for _ in range(words)]
+
+    shared = [" ".join(prose(rng, 60)) for _ in range(4)]
+    texts = [None, "", "short", "a" * 500, "é" * 150, shared[0], shared[0], "ab" * 200]
+    for _ in range(25):
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            part = rng.choice(shared)
+            begin = rng.randint(0, 150)
+            parts += [" ".join(prose(rng, 8)), part[begin : begin + rng.randint(190, 320)]]
+        texts.append("".join(parts))
+    rows = repeats.without_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in rows] == brute_repeats(texts)
