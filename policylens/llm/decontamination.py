@@ -1,12 +1,11 @@
 """Finds benchmark passages in documents, by SimHash windows and exact similarity.
 
-A document is read in windows of as many words as a benchmark item has. The SimHash
-fingerprints of windows and items are cut into one more block than they may differ
-in bits, so every fingerprint within that radius shares a block with its item and
-is found. The weighted similarity of their five-word shingles then decides.
-
-A window that similar has a shingle of its item at least every few words. So only
-windows around such shingles are fingerprinted, and nothing is missed by it.
+A document is read in windows of as many words as a benchmark item has. A window that
+is similar enough to an item holds most of its five-word shingles, in whatever order. So
+all windows that do are taken, and no others need to be. Their SimHash fingerprints and
+the items' are cut into one more block than they may differ in bits, so every fingerprint
+within that radius shares a block with its item and is found. The weighted similarity
+of the shingles then decides.
 """
 
 from __future__ import annotations
@@ -19,9 +18,9 @@ from policylens.llm.storage import stored, table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Fingerprints of texts at the threshold differ in 10 of 64 bits, give or take 3.
-RADIUS = 20
+RADIUS = 24
 FINGERPRINT_BITS = 64
-# Of n shingles, a similar window may miss n / 9; every fourth position still hits one.
+# Of n shingles, a similar window may miss n / 9; every fourth of its positions still has one of the item's.
 LONGEST_STEP = 4
 
 
@@ -93,12 +92,27 @@ def weighted_similarity(left: Column, right: Column) -> Column:
     return common / (F.size(left) + F.size(right) - common)
 
 
+def full_windows(places: Column, size: Column, least: Column) -> Column:
+    """Starts of all windows of ``size`` places that hold at least ``least`` of the sorted ``places``."""
+    runs = F.transform(
+        F.sequence(F.lit(0), F.size(places) - least),
+        lambda i: F.struct(
+            (F.get(places, i + least - 1) - size + 1).alias("first"), F.get(places, i).alias("last")
+        ),
+    )
+    runs = F.filter(runs, lambda run: run["first"] <= run["last"])
+    starts = F.flatten(F.transform(runs, lambda run: F.sequence(run["first"], run["last"])))
+    return F.when(F.size(places) >= least, F.array_distinct(starts)).otherwise(F.array().cast("array<int>"))
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``start``, ``n_words``, ``similarity``.
 
     One row for each document and item, with the most similar window (the first, if
-    several are); ``start`` counts words from 0. Null texts hold nothing, and items of
-    fewer than five words have no shingle and are never found.
+    several are); ``start`` counts words from 0. A document shorter than the item is a
+    window as a whole. Null texts hold nothing, and items of fewer than five words have no
+    shingle and are never found. Rows that repeat an id count as versions of one
+    document or item. Other columns are ignored.
     """
     items = stored(
         benchmark.select("item_id", words(F.col("text")).alias("own"))
@@ -109,46 +123,49 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     shortest = items.agg(F.min(F.size("item_shingles"))).first()[0]
     step = min(LONGEST_STEP, shortest or 1)
-    marks = stored(
-        items.select("n_words", F.posexplode("item_shingles").alias("item_at", "number")).distinct(), "benchmark-shingles"
-    )
+    marks = stored(items.select("item_id", F.explode("item_shingles").alias("number")).distinct(), "benchmark-shingles")
 
+    # Documents with any shingle of any item, and all their shingles.
     seen = documents.select(
-        "doc_id",
-        once(words(F.col("text")), lambda w: F.struct(F.size(w).alias("size"), shingles(w, step).alias("own"))).alias("w"),
+        "doc_id", F.explode(once(words(F.col("text")), lambda w: shingles(w, step))).alias("number")
     )
-    seen = seen.select("doc_id", "w.size", F.posexplode("w.own").alias("at", "number"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") * step - F.col("item_at"), F.col("size") - F.col("n_words")))
-    spots = seen.join(marks, "number").select("doc_id", F.struct(start.alias("start"), "n_words").alias("spot"))
-    spots = stored(spots.groupBy("doc_id").agg(F.collect_set("spot").alias("spots")), "window-places")
-
-    def window(own: Column, spot: Column) -> Column:
-        part = F.slice(own, spot["start"] + 1, spot["n_words"])
-        return F.struct(spot["start"].alias("start"), spot["n_words"].alias("n_words"), shingles(part).alias("shingles"))
-
-    windows = (
+    touched = stored(seen.join(marks.select("number").distinct(), "number").select("doc_id").distinct(), "touched-documents")
+    texts = stored(
         documents.select("doc_id", "text")
-        .join(spots, "doc_id")
-        .select(
-            "doc_id",
-            F.explode(once(words(F.col("text")), lambda w: F.transform("spots", lambda s: window(w, s)))).alias("w"),
-        )
-        .select("doc_id", "w.*")
+        .join(touched, "doc_id")
+        .select("doc_id", once(words(F.col("text")), lambda w: shingles(w)).alias("own"))
+        .distinct()
+        .withColumn("version", F.xxhash64("own")),
+        "touched-shingles",
+    )
+    key = ["doc_id", "version", "item_id"]
+    shared = texts.select("doc_id", "version", F.size("own").alias("n_own"), F.posexplode("own").alias("at", "number"))
+    shared = shared.join(marks, "number").groupBy(*key, "n_own").agg(F.sort_array(F.collect_list("at")).alias("places"))
+
+    # Similar enough are windows whose common shingles reach this share of both sides' sum.
+    share = SIMILARITY / (1 + SIMILARITY)
+    n_item = F.size("item_shingles")
+    size = F.least(n_item, F.col("n_own"))
+    least = F.ceil(share * (n_item + size) - 1e-9).cast("int")
+    starts = F.transform(
+        full_windows(F.col("places"), size, least), lambda s: F.greatest(F.lit(0), F.least(s, F.col("n_own") - size))
+    )
+    spots = shared.join(items, "item_id").select(*key, size.alias("size"), F.explode(F.array_distinct(starts)).alias("start"))
+    windows = spots.join(texts, ["doc_id", "version"]).select(
+        *key, "start", F.slice("own", F.col("start") + 1, F.col("size")).alias("shingles")
     )
     windows = stored(windows.withColumn("print", fingerprint(F.col("shingles"))), "windows")
 
-    near = windows.select("doc_id", "start", "n_words", "print", F.explode(blocks(F.col("print"))).alias("block")).join(
-        items.select("item_id", "n_words", "item_print", F.explode(blocks(F.col("item_print"))).alias("block")),
-        ["n_words", "block"],
+    near = windows.select(*key, "start", "print", F.explode(blocks(F.col("print"))).alias("block")).join(
+        items.select("item_id", "item_print", F.explode(blocks(F.col("item_print"))).alias("block")),
+        ["item_id", "block"],
     )
     near = (
-        near.filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select("doc_id", "start", "n_words", "item_id")
-        .distinct()
+        near.filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select(*key, "start").distinct()
     )
     checked = (
-        near.join(windows, ["doc_id", "start", "n_words"])
-        .join(items.select("item_id", "item_shingles"), "item_id")
+        near.join(windows, [*key, "start"])
+        .join(items, "item_id")
         .withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("item_shingles")))
         .filter(F.col("similarity") >= SIMILARITY)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -70,6 +71,42 @@ def test_benchmark_passages_are_found_inside_documents(spark):
     assert decontamination.contaminated(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def brute_leaks(texts, items):
+    """Items with a similar window, and the best similarity, from all windows of all texts."""
+
+    def counted(own):
+        return Counter(tuple(own[i : i + 5]) for i in range(len(own) - 4))
+
+    best = {}
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            for start in range(max(1, len(text) - len(item) + 1)):
+                left, right = counted(text[start : start + len(item)]), counted(item)
+                common = (left & right).total()
+                similarity = common / max(1, (left | right).total())
+                if similarity >= 0.8:
+                    best[doc_id, item_id] = max(best.get((doc_id, item_id), 0), similarity)
+    return best
+
+
+def test_changed_passages_are_found_as_by_brute_force(spark):
+    rng = random.Random(8)
+    items = [prose(rng, n) for n in (9, 30, 60, 61, 120)]
+    items[3][20:40] = items[3][:20]
+    texts = []
+    for item in items:
+        half, cut = len(item) // 2, rng.randrange(len(item))
+        changed = [item, item[half:] + item[:half], item[:cut] + ["new"] + item[cut:], item[:cut] + item[cut + 1 :]]
+        changed += [item[:cut] + ["x", "y"] + item[cut + 2 :], item[4:], item[: -len(item) // 9], item[:half] * 2]
+        texts += [prose(rng, rng.randint(0, 40)) + own + prose(rng, rng.randint(0, 9)) for own in changed]
+        texts += changed
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    expected = brute_leaks(texts, items)
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == {k: round(v, 9) for k, v in expected.items()}
+    assert len(expected) > 40
+
+
 def test_top_k_matches_brute_force(spark):
     rng = random.Random(4)
     vectors = [[rng.uniform(-1, 1) for _ in range(6)] for _ in range(120)] + [[0.5] * 6] * 30
