@@ -6,8 +6,8 @@ text and low in menus. Smoothed over neighbouring blocks with a Gaussian, it pas
 a threshold in clusters. These clusters choose the region of the page that holds
 the article. It widens to the article element around it or, without one, to regions
 that add only article text. Every block of it is kept, so a short paragraph isn't lost
-among long ones, and so are headings and paragraphs beside it. Elements that never hold article text, such as menus, forms
-and reader comments, are left out everywhere.
+among long ones, and so are headings and paragraphs beside it. Elements that never hold
+article text, such as menus, forms and reader comments, are left out everywhere.
 """
 
 from __future__ import annotations
@@ -35,17 +35,24 @@ LEFT_OUT = frozenset(
     "head title script style noscript template nav aside footer form button select textarea iframe "
     "object svg canvas audio video dialog menu".split()
 )
-# Whole names in class, id or role that mark menus, notices, adverts and reader comments.
+# Names in class, id or role that mark notices, adverts, reader comments and the page's frame.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
     "contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice "
-    "pagination popup promo promoted related replies respond search share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget ad-banner ad-container comment-list "
-    "comments-area cookie-banner cookie-notice related-articles related-posts share-buttons "
-    "site-footer site-header social-share".split()
+    "pagination popup promo promoted replies respond sidebar sponsor sponsored subscribe toolbar".split()
+)
+# Names that mark such parts too, but may also name a part of an article that is about them.
+DOUBTFUL_NAMES = frozenset("related search share sharing social widget".split())
+# What compound names add without a meaning of their own, as in left-sidebar or comments-section.
+PLAIN_NAMES = frozenset(
+    "area article articles block bottom box buttons container content entry global inner left list main "
+    "page post posts reader right section site top user wrap wrapper".split()
 )
 # Never left out for their names.
 ALWAYS_KEPT = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+# Elements that a page may leave open before its article starts, even where end tags are in place elsewhere.
+OFTEN_OPEN = frozenset("nav head header menu".split())
+LEAST_SENTENCE_WORDS = 6
 SMOOTHING_RADIUS = 2
 REGION_SHARE = 0.8
 SCHEMA = "page_id long, url string, text string, n_chars long"
@@ -54,7 +61,7 @@ SCHEMA = "page_id long, url string, text string, n_chars long"
 class _Blocks(HTMLParser):
     """Blocks as (text, tags, regions that hold the block, whether it is a heading or paragraph)."""
 
-    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
+    def __init__(self, kept: frozenset[int] = frozenset(), unclosed: frozenset[str] = OFTEN_OPEN) -> None:
         """``kept`` has the numbers of elements that aren't left out for their names."""
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, tuple[int, ...], bool]] = []
@@ -64,6 +71,9 @@ class _Blocks(HTMLParser):
         self._numbered = 0
         self._left_out = 0
         self._kept = kept
+        self._unclosed = unclosed
+        # Text of elements with doubtful names; those with links or controls aren't listed.
+        self.doubtful: dict[int, list[str]] = {}
         self._started = 0
         self._named: list[tuple[int, int]] = []  # depth, number of elements left out for their names
         # Such elements around the least enclosed article and top heading.
@@ -99,14 +109,20 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         if tag in ("article", "main", "body") and self._left_out:
-            # A menu or head that was never closed ends where the article begins.
+            # A menu or sidebar that was never closed ends where the article begins.
             first = next(depth for depth, (_, out) in enumerate(self._open) if out)
-            if self._open[first][0] in ("nav", "head", "header", "menu"):
+            if self._open[first][0] in self._unclosed:
                 self._close(first)
         out = tag in LEFT_OUT or self._hidden(tag, attrs)
-        if not out and self._started not in self._kept and _has_left_out_name(tag, attrs):
+        if tag in ("a", "button", "form"):
+            for _, number in self._named:
+                self.doubtful.pop(number, None)
+        names = set() if out or self._started in self._kept else _left_out_names(tag, attrs)
+        if names:
             out = True
             self._named.append((len(self._open), self._started))
+            if names <= DOUBTFUL_NAMES:
+                self.doubtful[self._started] = []
         if tag in ("article", "h1") and self._left_out == len(self._named):
             named = frozenset(number for _, number in self._named)
             self.around[tag] = min(self.around.get(tag, named), named, key=len)
@@ -138,30 +154,55 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._left_out:
             self._data.append(data)
+        for _, number in self._named:
+            if number in self.doubtful:
+                self.doubtful[number].append(data)
 
     def close(self) -> None:
         super().close()
         self._end_block()
 
 
-def _has_left_out_name(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    names = [value.lower().split() for name, value in attrs if name in ("class", "id", "role") and value]
-    return tag not in ALWAYS_KEPT and tag != "header" and any(not LEFT_OUT_NAMES.isdisjoint(own) for own in names)
+def _left_out_names(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words for which a block is left out. Text inside a line never is."""
+    found: set[str] = set()
+    if tag in ALWAYS_KEPT or tag == "header" or tag not in BLOCKS:
+        return found
+    for name, value in attrs:
+        if name in ("class", "id", "role") and value:
+            for own in value.lower().split():
+                words = {word for word in own.replace("_", "-").split("-") if word} - PLAIN_NAMES
+                if words <= LEFT_OUT_NAMES | DOUBTFUL_NAMES:
+                    found |= words
+    return found
 
 
 def _parsed(html: str, kept: frozenset[int] = frozenset()) -> _Blocks:
-    parser = _Blocks(kept)
+    lower = html.lower()
+    unclosed = {tag for tag in LEFT_OUT & BLOCKS if lower.count(f"<{tag}") > lower.count(f"</{tag}")}
+    parser = _Blocks(kept, OFTEN_OPEN | unclosed)
     parser.feed(html)
     parser.close()
     return parser
 
 
+def _is_sentence(text: str) -> bool:
+    return len(text.split()) >= LEAST_SENTENCE_WORDS and text.rstrip()[-1] in ".!?…。"
+
+
 def _page(html: str) -> _Blocks:
-    """The parsed page. An element that holds the article, and with it most text, isn't left out for its name."""
+    """The parsed page.
+
+    An element with a doubtful name is kept if it reads like prose. One that holds the
+    article, and with it most text, isn't left out for its name.
+    """
     page = _parsed(html)
+    prose = frozenset(number for number, parts in page.doubtful.items() if _is_sentence("".join(parts)))
+    if prose:
+        page = _parsed(html, prose)
     around = page.around.get("article", page.around.get("h1"))
     if around:
-        whole = _parsed(html, around)
+        whole = _parsed(html, prose | around)
         if sum(len(text) for text, *_ in whole.blocks) > 2 * sum(len(text) for text, *_ in page.blocks):
             return whole
     return page
