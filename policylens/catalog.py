@@ -5,7 +5,7 @@ Every entry is a function of (spark, tables_folder) returning a DataFrame.
 
 from __future__ import annotations
 
-from policylens.plans import audits, cohorts, estimates, growth, history, models, outputs, quoted, records, steps, stored, timeline
+from policylens.plans import audits, cohorts, estimates, growth, history, models, outputs, quoted, records, restrictions, steps, stored, timeline
 
 BATCH_QUERIES = {
     fn.__name__: fn
@@ -63,6 +63,9 @@ BATCH_QUERIES = {
         records.notes_term_trends,
         history.daily_policy_panel,
         growth.cohort_case_growth,
+        restrictions.restriction_survival,
+        restrictions.restriction_sequences,
+        restrictions.restriction_phases,
         records.level_spell_lengths,
         records.export_revision_churn,
         records.strict_measure_periods,

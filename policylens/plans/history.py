@@ -32,7 +32,7 @@ def daily_policy_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("country", "state", "date", (F.col("date") == F.col("day")).alias("observed"), *MEASURES)
 
 
-_LATEST_FIRST = ", ".join(f"{c} IS NOT NULL DESC, {c} DESC" for c in MEASURE_COLUMNS)
+LATEST_FIRST_SQL = ", ".join(f"{c} IS NOT NULL DESC, {c} DESC" for c in MEASURE_COLUMNS)
 
 DAILY_POLICY_PANEL_SQL = """
 WITH ranked AS (
@@ -50,7 +50,7 @@ SELECT days.c AS country, days.s AS state, days.date, cur.day IS NOT NULL AS obs
 FROM days LEFT JOIN cur ON cur.c = days.c AND cur.s = days.s AND cur.day = days.date
 WINDOW w AS (PARTITION BY days.c, days.s ORDER BY days.date)
 """.format(
-    order=_LATEST_FIRST,
+    order=LATEST_FIRST_SQL,
     levels=", ".join(
         rf"CASE WHEN regexp_full_match({m}, '[0-4](\.0+)?') THEN CAST({m}[1] AS INTEGER) END AS {m}" for m in MEASURES
     ),
@@ -84,4 +84,4 @@ WITH r AS (
 SELECT country, state, date_stamp, exported_at AS valid_from,
        lead(exported_at) OVER (PARTITION BY country, state, date_stamp ORDER BY exported_at) AS valid_to, {measures}
 FROM starts
-""".format(measures=", ".join(MEASURE_COLUMNS), order=_LATEST_FIRST)
+""".format(measures=", ".join(MEASURE_COLUMNS), order=LATEST_FIRST_SQL)
