@@ -25,7 +25,7 @@ from policylens.llm.tokens import text_encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 100
 ROWS_PER_BUCKET = 100_000
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN_SCHEMA = "length long, first_rank long, last_rank long, first_sequence long, offset long"

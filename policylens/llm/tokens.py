@@ -21,7 +21,7 @@ WHITE = "\t\n\x0b\x0c\r \x85\xa0     　" + "".join(map(chr, range(0x2
 _UNIT_START = re.compile(f"(?<=[^{WHITE}]) ")
 _SPACE_IN_RUN = re.compile(f"[{WHITE}] ")
 # Units that a worker keeps before it drops the rare ones.
-MOST_KEPT = 500_000
+MOST_KEPT = 250_000
 
 
 def units(text: str) -> list[str]:
