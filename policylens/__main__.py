@@ -32,6 +32,7 @@ STREAM_JOBS = {
     "lockdown-by-date": "start_lockdown_by_date",
     "cohorts": "start_cohorts",
     "new-lockdown-states": "start_new_lockdown_states",
+    "silent-states": "start_silent_states",
 }
 
 
