@@ -25,7 +25,7 @@ from policylens.llm.tokens import text_encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-TEXTS_AT_ONCE = 100
+TEXTS_AT_ONCE = 200
 ROWS_PER_BUCKET = 100_000
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN_SCHEMA = "length long, first_rank long, last_rank long, first_sequence long, offset long"
@@ -49,20 +49,17 @@ def token_pieces(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = text_encoder(tokenizer).encode_all
-
-        def encoded(texts: pd.Series) -> Iterator[bytes]:
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                yield from encode([text or "" for text in texts[at : at + TEXTS_AT_ONCE]])
-
+        names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoded(batch["text"])):
-                ids += end
-                for piece, (start, length) in enumerate(cuts(len(ids) // 4, capacity)):
-                    own = ids[4 * start : 4 * (start + length)]
-                    rows.append((doc_id, piece, start, length, zlib.crc32(own)) + (own,) * with_ids)
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
-            yield pd.DataFrame(rows, columns=names)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[at : at + TEXTS_AT_ONCE]
+                rows = []
+                for doc_id, ids in zip(part["doc_id"], encode([text or "" for text in part["text"]])):
+                    ids += end
+                    for piece, (start, length) in enumerate(cuts(len(ids) // 4, capacity)):
+                        own = ids[4 * start : 4 * (start + length)]
+                        rows.append((doc_id, piece, start, length, zlib.crc32(own)) + (own,) * with_ids)
+                yield pd.DataFrame(rows, columns=names)
 
     schema = PIECES_SCHEMA + ", ids binary" * with_ids
     return documents.select("doc_id", "text").mapInPandas(cut, schema)
