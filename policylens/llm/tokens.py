@@ -11,7 +11,6 @@ import functools
 import os
 import re
 from itertools import chain, islice
-from operator import itemgetter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,6 +19,7 @@ from tokenizers import Tokenizer
 WHITE = "\t\n\x0b\x0c\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
 _UNIT_START = re.compile(f"(?<=[^{WHITE}]) ")
 _SPACE_IN_RUN = re.compile(f"[{WHITE}] ")
+SPACE_LETTER = "Ġ"
 # Units that a worker keeps before it drops the rare ones.
 MOST_KEPT = 250_000
 
@@ -58,8 +58,10 @@ class TextEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._special = re.compile("|".join(map(re.escape, special))) if special else None
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        # Tokens that begin with a space, which the vocabulary writes as its own letter.
+        self._starts_unit = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._starts_unit[[i for token, i in self._tokenizer.get_vocab().items() if token[0] == SPACE_LETTER]] = True
         self._numbers = _Units()
         # Ids of all known units, where each unit's begin, how many it has, and how often it was met.
         self._ids = np.empty(0, "<u4")
@@ -71,14 +73,14 @@ class TextEncoder:
     def _learn(self) -> None:
         """Encodes the new units in one call: what starts at a unit's space depends on the unit alone."""
         new, self._numbers.new = self._numbers.new, []
-        # White space at a unit's end would join the next unit's space.
-        apart = {i: self._encode(" " + unit) for i, unit in enumerate(new) if not unit or unit[-1] in WHITE}
+        # White space at a unit's end would join the next unit's space, and one inside would look like a start.
+        apart = {
+            i: self._encode(" " + unit) for i, unit in enumerate(new) if not unit or " " in unit or unit[-1] in WHITE
+        }
         together = [unit for i, unit in enumerate(new) if i not in apart] if apart else new
-        found = self._tokenizer.encode("".join([" " + unit for unit in together]), add_special_tokens=False)
-        starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found.ids))
-        begins = np.cumsum(np.fromiter((len(unit) + 1 for unit in together), np.int64, len(together)))
-        counts = np.diff(np.searchsorted(starts, begins), prepend=0)
-        ids = [np.array(found.ids, "<u4"), *apart.values()]
+        found = self._encode("".join([" " + unit for unit in together]))
+        counts = np.diff(np.flatnonzero(self._starts_unit[found]), append=len(found))
+        ids = [found, *apart.values()]
         order = np.ones(len(new), bool)
         order[list(apart)] = False
         lengths = np.concatenate((counts, [len(own) for own in apart.values()])).astype(np.int64)
@@ -104,7 +106,7 @@ class TextEncoder:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self._numbers) > MOST_KEPT or len(self._ids) > 8 * MOST_KEPT:
             self._forget()
-        parts = [[text] if self._special and self._special.search(text) else units(text) for text in texts]
+        parts = [[text] if any(own in text for own in self._special) else units(text) for text in texts]
         sizes = [len(part) - 1 for part in parts]
         rest = chain.from_iterable(islice(part, 1, None) for part in parts)
         numbers = np.fromiter(map(self._numbers.__getitem__, rest), np.int64, sum(sizes))
