@@ -1,22 +1,12 @@
-"""Tables that a job writes on its way, in the session's shared working folder."""
+"""Reading the given tables, and storing those that a job writes on its way."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policylens.config import work_folder
+from policylens.storage import stored
 
-
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` to a new shared folder and read it back.
-
-    Later steps then start from files that any executor can read, so a lost
-    executor costs a reread and not a recomputation, and Spark knows the exact
-    size when it chooses how to join.
-    """
-    path = work_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+__all__ = ["stored", "table"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
