@@ -5,7 +5,7 @@ Every entry is a function of (spark, tables_folder) returning a DataFrame.
 
 from __future__ import annotations
 
-from policylens.plans import audits, cohorts, estimates, growth, history, models, outputs, quoted, records, restrictions, steps, stored, timeline
+from policylens.plans import audits, cleaning, cohorts, estimates, growth, history, models, outputs, quoted, records, restrictions, steps, stored, timeline
 
 BATCH_QUERIES = {
     fn.__name__: fn
@@ -63,6 +63,8 @@ BATCH_QUERIES = {
         records.notes_term_trends,
         history.daily_policy_panel,
         growth.cohort_case_growth,
+        growth.matched_control_regions,
+        cleaning.note_source_links,
         restrictions.restriction_survival,
         restrictions.restriction_sequences,
         restrictions.restriction_phases,
@@ -86,6 +88,7 @@ STORING_QUERIES = {
         outputs.both_cohorts_one_pass,
         outputs.cohort_partitioned_export,
         outputs.line_quarantine,
+        cleaning.clean_policy_table,
         quoted.quoted_csv_policy_table,
         records.latest_policy_upsert,
         history.policy_version_history,
