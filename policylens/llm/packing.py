@@ -48,14 +48,14 @@ def token_pieces(
     end = END_ID.to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = text_encoder(tokenizer).encode_all
+        encode = text_encoder(tokenizer).encode
         names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.iloc[at : at + TEXTS_AT_ONCE]
                 rows = []
-                for doc_id, ids in zip(part["doc_id"], encode([text or "" for text in part["text"]])):
-                    ids += end
+                for doc_id, text in zip(part["doc_id"], part["text"]):
+                    ids = encode(text or "") + end
                     for piece, (start, length) in enumerate(cuts(len(ids) // 4, capacity)):
                         own = ids[4 * start : 4 * (start + length)]
                         rows.append((doc_id, piece, start, length, zlib.crc32(own)) + (own,) * with_ids)

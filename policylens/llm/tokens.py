@@ -1,128 +1,54 @@
-"""Token ids of whole texts from a byte-level BPE file, one text unit at a time.
+"""Token ids of whole texts from a byte-level BPE file.
 
-A space that follows other text always starts a new pre-token, so a text can be
-cut there and each unit encoded on its own. Units repeat, so every Python worker
-keeps the ids of those it has seen.
+The file's own vocabulary is read as ranks, which tiktoken merges several times
+faster than the tokenizers library reads the same file; the ids are equal.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
-import re
-from itertools import chain, islice
 
-import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
 
 # Characters that the tokenizer's split pattern counts as white space.
-WHITE = "\t\n\x0b\x0c\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
-_UNIT_START = re.compile(f"(?<=[^{WHITE}]) ")
-_SPACE_IN_RUN = re.compile(f"[{WHITE}] ")
-SPACE_LETTER = "Ġ"
-# Units that a worker keeps before it drops the rare ones.
-MOST_KEPT = 250_000
-
-
-def units(text: str) -> list[str]:
-    """The text in units; all but the first stand without the space they begin with."""
-    if text[:1] == " " or _SPACE_IN_RUN.search(text):
-        return _UNIT_START.split(text)
-    return text.split(" ")
+WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+# How byte-level files split a text before merging.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Units(dict):
-    """Numbers of the units met so far; new ones are listed until they are encoded."""
-
-    def __init__(self) -> None:
-        self.new: list[str] = []
-
-    def __missing__(self, unit: str) -> int:
-        self[unit] = number = len(self)
-        self.new.append(unit)
-        return number
-
-
-def _slices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Positions of all slices of an array, one after the other."""
-    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a vocabulary: itself if printable, else the next one from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
 class TextEncoder:
-    """Encodes whole texts exactly as the library does, special strings included."""
+    """Encodes whole texts exactly as the tokenizers library does, special strings included."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        # Tokens that begin with a space, which the vocabulary writes as its own letter.
-        self._starts_unit = np.zeros(self._tokenizer.get_vocab_size(), bool)
-        self._starts_unit[[i for token, i in self._tokenizer.get_vocab().items() if token[0] == SPACE_LETTER]] = True
-        self._numbers = _Units()
-        # Ids of all known units, where each unit's begin, how many it has, and how often it was met.
-        self._ids = np.empty(0, "<u4")
-        self._starts, self._lengths, self._uses = (np.empty(0, np.int64) for _ in range(3))
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self) -> None:
-        """Encodes the new units in one call: what starts at a unit's space depends on the unit alone."""
-        new, self._numbers.new = self._numbers.new, []
-        # White space at a unit's end would join the next unit's space, and one inside would look like a start.
-        apart = {
-            i: self._encode(" " + unit) for i, unit in enumerate(new) if not unit or " " in unit or unit[-1] in WHITE
-        }
-        together = [unit for i, unit in enumerate(new) if i not in apart] if apart else new
-        found = self._encode("".join([" " + unit for unit in together]))
-        counts = np.diff(np.flatnonzero(self._starts_unit[found]), append=len(found))
-        ids = [found, *apart.values()]
-        order = np.ones(len(new), bool)
-        order[list(apart)] = False
-        lengths = np.concatenate((counts, [len(own) for own in apart.values()])).astype(np.int64)
-        places = np.cumsum(lengths) - lengths + len(self._ids)
-        back = np.argsort(np.concatenate((np.flatnonzero(order), list(apart))))
-        self._ids = np.concatenate((self._ids, *ids))
-        self._starts = np.concatenate((self._starts, places[back]))
-        self._lengths = np.concatenate((self._lengths, lengths[back]))
-        self._uses = np.concatenate((self._uses, np.zeros(len(new), np.int64)))
-
-    def _forget(self) -> None:
-        """Keeps the units met most often, half of ``MOST_KEPT`` at most, and none met only once."""
-        kept = np.argsort(-self._uses, kind="stable")[: MOST_KEPT // 2]
-        kept = kept[self._uses[kept] > 1]
-        names = list(self._numbers)
-        self._numbers = _Units()
-        self._numbers.update((names[old], new) for new, old in enumerate(kept.tolist()))
-        self._ids = self._ids[_slices(self._starts[kept], self._lengths[kept])]
-        self._lengths, self._uses = self._lengths[kept], self._uses[kept] // 2
-        self._starts = np.cumsum(self._lengths) - self._lengths
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self._numbers) > MOST_KEPT or len(self._ids) > 8 * MOST_KEPT:
-            self._forget()
-        parts = [[text] if any(own in text for own in self._special) else units(text) for text in texts]
-        sizes = [len(part) - 1 for part in parts]
-        rest = chain.from_iterable(islice(part, 1, None) for part in parts)
-        numbers = np.fromiter(map(self._numbers.__getitem__, rest), np.int64, sum(sizes))
-        if self._numbers.new:
-            self._learn()
-        np.add.at(self._uses, numbers, 1)
-        lengths = self._lengths[numbers]
-        ids = self._ids[_slices(self._starts[numbers], lengths)]
-        ends = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum(sizes)].tolist()
-        return [
-            self._encode(part[0]).tobytes() + ids[begin:end].tobytes()
-            for part, begin, end in zip(parts, [0, *ends], ends)
-        ]
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        model, split = content["model"], content["pre_tokenizer"] or {}
+        vocabulary = model["vocab"]
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model.get("merges", ())]
+        plain = split.get("type") == "ByteLevel" and not split["add_prefix_space"] and not content["normalizer"]
+        if not plain or merged != sorted(set(merged)):
+            raise ValueError(f"{path} is no byte-level BPE file whose ids follow the order of its merges")
+        special = {token["content"]: token["id"] for token in content["added_tokens"]}
+        letters = byte_letters()
+        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
+        self._encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> bytes:
-        return self.encode_all([text])[0]
+        """Ids of the text as little-endian unsigned 32-bit numbers."""
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 @functools.cache
