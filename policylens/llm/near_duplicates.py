@@ -309,7 +309,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     The class is named by its smallest doc_id; ``n_links`` counts the different texts
     that the document's text was linked with. Null texts and texts without words are
-    in a class of their own each, and so is any text without a near duplicate.
+    in a class of their own each, and so is any text without a near duplicate. Every
+    row of ``documents`` gets one row; rows that share a doc_id get the same one.
     """
     ship_package(documents.sparkSession)
     texts = documents.select("doc_id", "text").filter(F.col("text").isNotNull())
@@ -346,7 +347,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     of_text = firsts.select("digest", "id").join(classes, "id", "left")
     of_text = of_text.join(_link_counts(links), "id", "left")
     of_text = of_text.select("digest", F.coalesce("class", "id").alias("class_id"), "n_links")
-    found = signed.select("doc_id", "digest").join(of_text, "digest").drop("digest")
+    found = signed.select("doc_id", "digest").join(of_text, "digest")
+    found = found.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))
     return documents.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
@@ -358,6 +360,7 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents without near duplicates: the smallest doc_id of each class stays."""
+    """The documents without near duplicates: the smallest doc_id of each class stays, repeated rows once."""
     first = near_duplicate_classes(documents).filter("class_id = doc_id").select("doc_id")
-    return documents.join(first, "doc_id", "left_semi").select(*documents.columns)
+    kept = documents.join(first, "doc_id", "left_semi").select(*documents.columns)
+    return kept.dropDuplicates(["doc_id", "text"])

@@ -93,7 +93,8 @@ def top_k(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS) -> DataFrame:
 
     ``vectors`` has ``id`` and ``cells`` (array of longs); ``is_query`` is a SQL
     condition on them. Ties go to the smaller id. Only vectors of the query's own
-    dimension are candidates; with fewer than k of them, all are returned.
+    dimension are candidates; with fewer than k of them, all are returned. An id that
+    several rows hold is one query, and each of its rows is a candidate for others.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -103,7 +104,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS) -> DataFrame:
     width = 1
     while width * BINS < 2 * bound:
         width *= BINS
-    queries = vectors.filter(is_query)
+    queries = vectors.filter(is_query).select("id", "cells").dropDuplicates(["id"])
     ranges = queries.select(F.col("id").alias("query_id"), F.lit(-bound).cast("long").alias("low"))
     while True:
         low = ranges.withColumnRenamed("query_id", "id")

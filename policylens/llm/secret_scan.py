@@ -83,12 +83,13 @@ def scan(
     ``versions`` has a row for each path and historical version. ``ledger`` is a
     folder; blobs and rule versions that it doesn't know are scanned and added to
     it. A null content is the empty text. Findings are ordered by start, then by
-    the rules' order; only those of the given rule versions are returned.
+    the rules' order; only those of the given rule versions are returned. Repeated
+    rows stay; columns already named ``blob`` or ``findings`` are replaced.
     """
     spark = versions.sparkSession
     names = [rule.name for rule in rules]
     text = F.coalesce(F.col(content), F.lit(""))
-    others = [c for c in versions.columns if c != content]
+    others = [c for c in versions.columns if c not in (content, "blob", "findings")]
     blobs = versions.select(F.sha2(text, 256).alias("blob"), text.alias("_text")).groupBy("blob").agg(
         F.first("_text").alias("_text")
     )
@@ -176,13 +177,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redact_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents with secrets replaced by a mark; all documents stay."""
-    found = scan(documents.select("doc_id", "text"), "text", work_folder(spark, "secret-ledger"))
-    hits = found.filter(F.size("findings") > 0).select(F.col("doc_id").alias("_id"), "findings")
-    clean = redact(documents["text"], F.coalesce("findings", F.array().cast(FINDINGS)))
-    return (
-        documents.join(hits, documents["doc_id"] == hits["_id"], "left")
-        .withColumn("text", clean)
-        .withColumn("n_chars", F.when(F.col("_id").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast("long"))
-        .select(*documents.columns)
+    """The documents with secrets replaced by a mark; all rows stay, null texts and repeated rows too.
+
+    Findings belong to a text and not to an id, so rows that share an id keep their own.
+    """
+    found = scan(documents.select("text"), "text", work_folder(spark, "secret-ledger"))
+    hits = found.filter(F.size("findings") > 0).dropDuplicates(["blob"])
+    text = documents["text"]
+    clean = F.when(hits["blob"].isNull(), text).otherwise(redact(text, hits["findings"]))
+    length = F.when(hits["blob"].isNull(), documents["n_chars"]).otherwise(F.length(clean)).cast("long")
+    changed = {"text": clean, "n_chars": length}
+    return documents.join(hits, F.sha2(text, 256) == hits["blob"], "left").select(
+        *[changed.get(c, documents[c]).alias(c) for c in documents.columns]
     )

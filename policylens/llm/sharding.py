@@ -73,9 +73,11 @@ def shard_rows(rows: DataFrame, key: str, shards: int = SHARDS) -> DataFrame:
 
     Slots count the rows of a shard from 0 without gaps. A null key is a key like
     any other. Rows with equal keys share a cell and are ranked by their other
-    columns; rows that are equal throughout may swap places.
+    columns; rows that are equal throughout may swap places. Columns already named
+    ``shard`` or ``slot`` are replaced.
     """
     spark = rows.sparkSession
+    rows = rows.drop("shard", "slot")
     total = rows.count()
     cells = LEAST_CELLS
     while cells * ROWS_PER_CELL < total:
@@ -94,11 +96,11 @@ def shard_rows(rows: DataFrame, key: str, shards: int = SHARDS) -> DataFrame:
     )
     return ranked.join(
         plan,
-        (F.col("_cell") == F.col("cell")) & F.col("_rank").between(F.col("first_rank"), F.col("last_rank")),
+        (ranked["_cell"] == plan["cell"]) & ranked["_rank"].between(plan["first_rank"], plan["last_rank"]),
     ).select(
         *[ranked[c] for c in rows.columns],
-        "shard",
-        (F.col("first_slot") + F.col("_rank") - F.col("first_rank")).alias("slot"),
+        plan["shard"],
+        (plan["first_slot"] + ranked["_rank"] - plan["first_rank"]).alias("slot"),
     )
 
 
