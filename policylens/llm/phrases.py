@@ -148,7 +148,7 @@ def parsed(texts: DataFrame, parser: Parser) -> DataFrame:
 def _contents(texts: DataFrame, dictionary: DataFrame, parser: Parser) -> DataFrame:
     """The dictionary with the symbols of its phrases, read where each occurs first."""
 
-    names = ["positions", "trigger", "phrase", "copies"]
+    names = ["positions", "trigger", "phrase", "copies", "crowded"]
 
     def read(batches: Batches) -> Batches:
         for batch in batches:
@@ -161,33 +161,29 @@ def _contents(texts: DataFrame, dictionary: DataFrame, parser: Parser) -> DataFr
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], [*names, "content"])
 
-    entry = F.struct("first.start", "positions", "trigger", "phrase", "copies")
+    entry = F.struct("first.start", *names)
     by_text = dictionary.groupBy("first.doc_id").agg(F.collect_list(entry).alias("entries"))
     return texts.join(by_text, "doc_id").mapInArrow(
-        read, "positions long, trigger long, phrase long, copies long, content binary"
+        read, "positions long, trigger long, phrase long, copies long, crowded boolean, content binary"
     )
 
 
-def _crowded_runs(contents: DataFrame, dtype: np.dtype, length: int) -> DataFrame:
-    """Repeats among phrases whose trigger has very many, from the hashes of single windows."""
+def _windows(shard: pa.Table, dtype: np.dtype, length: int) -> pa.Table:
+    """The hash of every window of the phrases, each as a run of one position."""
+    hashes = [Hashes(np.frombuffer(content.as_py(), dtype)).all(length) for content in shard["content"]]
+    counts = [len(own) for own in hashes]
+    own = shard.select(["trigger", "phrase", "copies"]).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+    own = own.append_column("first", pa.array(np.concatenate([np.arange(count) for count in counts])))
+    own = own.append_column("positions", pa.array(np.ones(len(own), np.int64)))
+    return own.append_column("window", pa.array(np.concatenate(hashes).view(np.int64)))
 
-    def windows(batches: Batches) -> Batches:
-        for batch in batches:
-            for row in batch.to_pylist():
-                hashes = Hashes(np.frombuffer(row["content"], dtype)).all(length).view(np.int64)
-                same = [np.full(len(hashes), row[name]) for name in ("trigger", "phrase", "copies")]
-                columns = [*same, np.arange(len(hashes)), hashes]
-                names = ["trigger", "phrase", "times", "first", "window"]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
-
-    single = stored(
-        contents.mapInArrow(windows, "trigger long, phrase long, times long, first long, window long"), "crowded-windows"
-    )
-    again = single.groupBy("window").agg(F.sum("times").alias("times"), F.count("*").alias("copies"))
+
+def _repeated_windows(windows: DataFrame) -> DataFrame:
+    """Those that the corpus holds more than once, by their hashes."""
+    again = windows.groupBy("window").agg(F.sum("copies").alias("times"), F.count("*").alias("copies"))
     again = stored(again.filter("times > 1").drop("times"), "repeated-windows")
-    return join_facts(single, again, ["window"], ["phrase", "first"]).select(
-        "trigger", "phrase", F.col("times").alias("copies"), "first", F.lit(1).cast("long").alias("positions")
-    )
+    found = join_facts(windows.withColumnRenamed("copies", "times"), again, ["window"], ["phrase", "first"])
+    return found.select("trigger", "phrase", F.col("times").alias("copies"), "first", "positions")
 
 
 def repeated_runs(documents: DataFrame, parser: Parser, search: Search) -> DataFrame:
@@ -207,24 +203,35 @@ def repeated_runs(documents: DataFrame, parser: Parser, search: Search) -> DataF
     shards = max(1, math.ceil(size / SHARD_SYMBOLS))
 
     def search_shard(shard: pa.Table) -> pa.Table:
+        if shard["crowded"][0].as_py():
+            return _windows(shard, dtype, parser.length)
         contents = [np.frombuffer(content.as_py(), dtype) for content in shard["content"]]
         phrase, start, positions = search(contents, shard["positions"].to_numpy(), shard["copies"].to_numpy())
         own = shard.select(["trigger", "phrase", "copies"]).take(pa.array(phrase))
-        return own.append_column("first", pa.array(start)).append_column("positions", pa.array(positions))
+        own = own.append_column("first", pa.array(start)).append_column("positions", pa.array(positions))
+        return own.append_column("window", pa.nulls(len(own), pa.int64()))
 
     crowded = dictionary.groupBy("trigger").agg(F.count("*").alias("copies")).filter(F.col("copies") > MOST_PHRASES)
     crowded = stored(crowded, "crowded-triggers")
     apart = not crowded.isEmpty()
-    calm = dictionary.join(crowded, "trigger", "left_anti") if apart else dictionary
-    runs = "trigger long, phrase long, copies long, first long, positions long"
+    marked = dictionary.withColumn("crowded", F.lit(False))
+    if apart:
+        rest = join_facts(dictionary, crowded, ["trigger"], ["phrase"]).withColumn("crowded", F.lit(True))
+        marked = marked.join(crowded, "trigger", "left_anti").unionByName(rest)
+    # Phrases of a crowded trigger go to any shard, as their windows are compared afterwards.
+    dealt_by = F.when(F.col("crowded"), F.xxhash64("phrase")).otherwise(F.xxhash64("trigger"))
+    # The texts are by far the most to shuffle, so both kinds of phrases are read from them at once.
     found = (
-        _contents(texts, calm, parser)
-        .groupBy(F.pmod(F.xxhash64("trigger"), F.lit(shards)).alias("shard"))
-        .applyInArrow(search_shard, runs)
+        _contents(texts, marked, parser)
+        .groupBy("crowded", F.pmod(dealt_by, F.lit(shards)).alias("shard"))
+        .applyInArrow(
+            search_shard, "trigger long, phrase long, copies long, first long, positions long, window long"
+        )
     )
     if apart:
-        rest = join_facts(dictionary, crowded, ["trigger"], ["phrase"])
-        found = found.union(_crowded_runs(_contents(texts, rest, parser), dtype, parser.length))
+        found = stored(found, "phrase-runs")
+        calm = found.filter("window is null").drop("window")
+        found = calm.unionByName(_repeated_windows(found.filter("window is not null")))
     own = F.collect_list(F.struct("first", "positions")).alias("own")
     found = stored(found.groupBy("trigger", "phrase", "copies").agg(own), "repeated-phrases")
     places = join_facts(parse.drop("positions"), found, ["trigger", "phrase"], ["doc_id", "start"])

@@ -65,6 +65,14 @@ def test_repeated_words_are_removed_exactly(spark, monkeypatch, most_phrases):
     assert [tuple(row)[1:] for row in found] == brute_words(texts)
 
 
+def test_texts_are_read_once_for_all_phrases(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "MOST_PHRASES", 2)
+    calls, read = [], phrases._contents
+    monkeypatch.setattr(phrases, "_contents", lambda *given: calls.append(1) or read(*given))
+    repeated_words.without_repeated_words(documents(spark, word_texts()))
+    assert len(calls) == 1
+
+
 def test_no_documents_have_no_repeats(spark):
     assert repeated_words.without_repeated_words(documents(spark, ["x"]).limit(0)).collect() == []
 
