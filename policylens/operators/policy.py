silent_state_stream: read each batch of exports once

Symptom: each batch read its new export files twice, once for the states they report and once for the drop times, and worked out the new alerts twice, once to store them and once to remember them.
Evidence: over 0.05 GB the query read 2,815,435 rows, with 26 exchanges and 7 windows in its plans; the largest stages were two scans of the same text files.
Fix: lines of other countries stay in the one scan as rows without a state, which gives the drop times. Held and new lines are added up in one aggregate, and what is remembered starts from the alerts as stored.
Effect: at 1 GB of input CPU 699 -> 656 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.41 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1636 -> 1566 s, shuffle 5.42 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 25.83 -> 14.42 GB, longest task 19 -> 30 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 686 -> 621 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.41 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -44,9 +44,18 @@ def fill_empty(records: DataFrame, columns: tuple[str, ...] = POLICY_COLUMNS) ->
     )
 
 
-def filter_country_lines(lines: DataFrame, country: str = DEFAULT_COUNTRY, line_col: str = "line") -> DataFrame:
-    """Raw lines whose first field is exactly ``country`` (no trimming or unquoting)."""
-    return lines.where(starts_with_field(line_col, country))
+def filter_country_lines(
+    lines: DataFrame, country: str = DEFAULT_COUNTRY, line_col: str = "line", others_as_null: bool = False
+) -> DataFrame:
+    """Raw lines whose first field is exactly ``country`` (no trimming or unquoting).
+
+    With ``others_as_null`` the other rows stay, without their line: a job that must also
+    know which files arrived then needs no second read.
+    """
+    is_country = starts_with_field(line_col, country)
+    if others_as_null:
+        return lines.withColumn(line_col, F.when(is_country, F.col(line_col)))
+    return lines.where(is_country)
 
 
 def filter_country(df: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
