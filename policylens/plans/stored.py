rank_stored_counts: write ranking files in parallel

Symptom: one task wrote the ranking files of all runs while the others were idle, and the rankings were worked out again for the returned table.
Evidence: with 939 good runs the longest task took 7.8 of the query's 10.2 seconds. Spark joins small partitions by their bytes, but this task's time went into creating one file for each run.
Fix: the rankings are stored once and returned from there. Their files are spread over tasks by the number of runs, about 50 in each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 302 -> 308 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 81 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB; at 6 GB of input CPU 1087 -> 1210 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 134 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 293 -> 326 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 78 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -9,6 +9,10 @@ from policylens.config import work_folder
 from policylens.operators.ranking import count_by_state, top_k_per_group, top_states
 from policylens.sources.stored import cohort_states, split_count_runs
 from policylens.sources.tables import cohort_lines, count_lines
+from policylens.storage import stored
+
+# A ranking file has a few lines, so a task's time goes into creating files, not into writing them.
+FILES_PER_TASK = 50
 
 
 def read_cohort_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +85,11 @@ def rank_stored_counts(spark: SparkSession, data_dir: str, output: str | None =
     """
     good, bad = split_count_runs(count_lines(spark, data_dir))
     top = top_k_per_group(good, ("run_folder",), [F.col("entries").desc(), F.col("state").asc()], k)
-    top = top.select("run_folder", "position", "state", "entries")
+    top = stored(top.select("run_folder", "position", "state", "entries"), "run-ranking")
     base = output or work_folder(spark, "run-rankings")
+    runs = top.where("position = 1").count()
     (
-        top.repartition("run_folder")
+        top.repartition(runs // FILES_PER_TASK + 1, "run_folder")
         .sortWithinPartitions("run_folder", "position")
         .select("run_folder", F.concat("state", F.lit("\t"), F.col("entries").cast("string")).alias("value"))
         .write.mode("errorifexists")

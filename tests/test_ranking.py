@@ -66,3 +66,23 @@ def test_run_rankings_are_one_file_per_good_run(spark, tables_dir):
     failed = spark.read.parquet(out + "/failed_runs").collect()
     assert failed and all(r.first_bad_line for r in failed)
     assert not runs & {r.run_folder for r in failed}
+
+
+def test_many_run_rankings_are_written_by_several_tasks(spark, tmp_path):
+    from policylens.plans import stored
+
+    lines = [(f"runs/{run:03d}", f"{state}:\t{count}") for run in range(200) for state, count in (("B", 1), ("A", 1), ("C", 2))]
+    lines += [(None, "A:\t1"), ("runs/bad", "A:\t1"), ("runs/bad", "B:\tx"), ("runs/twice", "A:\t1"), ("runs/twice", "A:\t1")]
+    rows = [(i, run, "counts/part-0", text) for i, (run, text) in enumerate(lines)]
+    table = spark.createDataFrame(rows, "line_id long, run_folder string, source_file string, line string")
+    table.write.parquet(str(tmp_path / "count_lines.parquet"))
+    top = stored.rank_stored_counts(spark, str(tmp_path), output=str(tmp_path / "out")).collect()
+    ranked = {}
+    for r in sorted(top, key=lambda r: r.position):
+        ranked.setdefault(r.run_folder, []).append((r.position, r.state, r.entries))
+    assert len(ranked) == 202 and ranked["runs/000"] == [(1, "C", 2), (2, "A", 1), (3, "B", 1)]
+    assert ranked[None] == [(1, "A", 1)] and ranked["runs/twice"] == [(1, "A", 1), (2, "A", 1)]
+    files = list((tmp_path / "out/rankings").glob("run_folder=*/part-*"))
+    assert len(files) == 202
+    by_task = [sum(f.name.startswith(task) for f in files) for task in {f.name[:10] for f in files}]
+    assert len(by_task) > 2 and max(by_task) < 101
