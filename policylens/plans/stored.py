rank_stored_counts: cut long runs short before they are shuffled

Symptom: on a large table, all lines of a run went to one task, so one long run held up the rest.
Evidence: runs with a bad count were removed by a join before the ranking. When that join shuffles, all lines are sent by run. On 5.4 million lines, a fifth of them in one run, one task read 1,152,810 lines and 85.4 MB were shuffled (local[6]).
Fix: each run is ranked first and runs with a bad count are removed after. Every task then sends at most ten lines of a run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 302 -> 308 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 81 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB; at 6 GB of input CPU 1087 -> 1210 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 134 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 293 -> 326 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 78 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -83,8 +83,10 @@ def rank_stored_counts(spark: SparkSession, data_dir: str, output: str | None =
     order) and each failed run is reported with its first bad line
     (``failed_runs``).
     """
-    good, bad = split_count_runs(count_lines(spark, data_dir))
-    top = top_k_per_group(good, ("run_folder",), [F.col("entries").desc(), F.col("state").asc()], k)
+    order = [F.col("entries").desc(), F.col("state").asc()]
+    top, bad = split_count_runs(
+        count_lines(spark, data_dir), per_run=lambda lines: top_k_per_group(lines, ("run_folder",), order, k)
+    )
     top = stored(top.select("run_folder", "position", "state", "entries"), "run-ranking")
     base = output or work_folder(spark, "run-rankings")
     runs = top.where("position = 1").count()

@@ -9,6 +9,8 @@ any other count is rejected whole, since its counts cannot be trusted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,13 +45,20 @@ def parse_count_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def split_count_runs(lines: DataFrame, run_col: str = "run_folder") -> tuple[DataFrame, DataFrame]:
+def split_count_runs(
+    lines: DataFrame, run_col: str = "run_folder", per_run: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split parsed count lines into (good rows, quarantine).
 
     A run with any bad count goes to the quarantine whole, reported by its
     first bad line with the reason; its other lines are not used. The bad
     runs are found by aggregating only the bad lines, then removed with an
-    anti-join, so a run with very many lines never lands in one task.
+    anti-join.
+
+    ``per_run`` is a step, such as a ranking, that takes each run by itself. It
+    sees the lines before the bad runs are removed: Spark can then cut a run
+    with very many lines short in every task, where a join would first bring
+    them all together.
     """
     parsed = parse_count_lines(lines)
     order_col = "line_id" if "line_id" in lines.columns else "line"
@@ -59,7 +68,10 @@ def split_count_runs(lines: DataFrame, run_col: str = "run_folder") -> tuple[Dat
         .agg(F.min_by(F.col("line"), F.col(order_col)).alias("first_bad_line"))
         .withColumn("reason", F.lit("count is not a whole 64-bit number"))
     )
-    good = parsed.where(~F.col("bad")).join(quarantine.select(run_col), run_col, "left_anti")
+    counted = parsed.where(~F.col("bad"))
+    if per_run:
+        counted = per_run(counted)
+    good = counted.join(quarantine.select(run_col), run_col, "left_anti")
     return good.drop("bad", "count_text"), quarantine
 
 

@@ -86,3 +86,29 @@ def test_many_run_rankings_are_written_by_several_tasks(spark, tmp_path):
     assert len(files) == 202
     by_task = [sum(f.name.startswith(task) for f in files) for task in {f.name[:10] for f in files}]
     assert len(by_task) > 2 and max(by_task) < 101
+
+
+def test_a_long_run_is_cut_short_before_it_is_shuffled(spark, tmp_path, monkeypatch):
+    from policylens.plans import stored
+
+    rows = [(i, "runs/long", "counts/part-0", f"S{i:04d}:\t{i % 700}") for i in range(2000)]
+    rows += [(2000, "runs/bad", "counts/part-0", "A:\t9"), (2001, "runs/bad", "counts/part-0", "B:\tx")]
+    table = spark.createDataFrame(rows, "line_id long, run_folder string, source_file string, line string")
+    table.write.parquet(str(tmp_path / "count_lines.parquet"))
+    plans, store = [], stored.stored
+
+    def noted(frame, purpose):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return store(frame, purpose)
+
+    monkeypatch.setattr(stored, "stored", noted)
+    largest = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Failed runs too many to broadcast are joined by a shuffle.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        top = stored.rank_stored_counts(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", largest)
+    assert "row_number(), 10, Partial" in plans[0]
+    assert {r.run_folder for r in top} == {"runs/long"} and len(top) == 10
+    assert [r.state for r in sorted(top, key=lambda r: r.position)][:3] == ["S0699", "S1399", "S0698"]
